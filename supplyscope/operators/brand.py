@@ -87,14 +87,15 @@ def with_profitability(rows: DataFrame) -> DataFrame:
     key has margin 100 and turnover 0.
     """
     gross = money(F.col("Revenue") - F.col("PurchaseCost"))
-    return (
-        rows.withColumn("GrossProfit", gross)
-        .withColumn("GrossMarginPct", guarded_ratio(F.col("GrossProfit"), F.col("Revenue")) * 100)
-        .withColumn("AvgUnitCost", guarded_ratio(F.col("PurchaseCost"), F.col("PurchaseQuantity")))
-        .withColumn("AvgUnitRevenue", guarded_ratio(F.col("Revenue"), F.col("SalesQuantity")))
-        .withColumn("StockTurnover", guarded_ratio(F.col("SalesQuantity"), F.col("PurchaseQuantity")))
-        .withColumn("SalesToPurchaseRatio", guarded_ratio(F.col("Revenue"), F.col("PurchaseCost")))
-        .withColumn("AvgLeadDays", guarded_ratio(F.col("LeadDaySum"), F.col("LeadDayCount")))
+    return rows.select(
+        "*",
+        gross.alias("GrossProfit"),
+        (guarded_ratio(gross, F.col("Revenue")) * 100).alias("GrossMarginPct"),
+        guarded_ratio(F.col("PurchaseCost"), F.col("PurchaseQuantity")).alias("AvgUnitCost"),
+        guarded_ratio(F.col("Revenue"), F.col("SalesQuantity")).alias("AvgUnitRevenue"),
+        guarded_ratio(F.col("SalesQuantity"), F.col("PurchaseQuantity")).alias("StockTurnover"),
+        guarded_ratio(F.col("Revenue"), F.col("PurchaseCost")).alias("SalesToPurchaseRatio"),
+        guarded_ratio(F.col("LeadDaySum"), F.col("LeadDayCount")).alias("AvgLeadDays"),
     )
 
 
@@ -144,11 +145,12 @@ def with_freight_allocation(rows: DataFrame, vendor_freight: DataFrame) -> DataF
         F.col("VendorNumber").isNotNull() & (F.col("VendorPurchaseCost") > 0),
         as_double(F.col("FreightCost")) * as_double(F.col("PurchaseCost")) / as_double(F.col("VendorPurchaseCost")),
     ).otherwise(F.lit(0.0))
-    adjusted = as_double(F.col("Revenue") - F.col("PurchaseCost")) - F.col("AllocatedFreight")
-    return (
-        joined.withColumn("AllocatedFreight", allocated)
-        .withColumn("AdjustedProfit", adjusted)
-        .withColumn("AdjustedMarginPct", guarded_ratio(F.col("AdjustedProfit"), F.col("Revenue")) * 100)
+    adjusted = as_double(F.col("Revenue") - F.col("PurchaseCost")) - allocated
+    return joined.select(
+        "*",
+        allocated.alias("AllocatedFreight"),
+        adjusted.alias("AdjustedProfit"),
+        (guarded_ratio(adjusted, F.col("Revenue")) * 100).alias("AdjustedMarginPct"),
     )
 
 
@@ -195,19 +197,21 @@ def with_stock_exposure(rows: DataFrame, stock: DataFrame) -> DataFrame:
         F.coalesce(F.col("st.EndingInventoryUnits"), _zero()).alias("EndingInventoryUnits"),
         F.coalesce(F.col("st.EndingInventoryRetailValue"), _zero()).alias("EndingInventoryRetailValue"),
     )
-    unsold = F.when(
-        F.col("EndingInventoryUnits") > 0, F.col("EndingInventoryUnits")
-    ).otherwise(clip_at_zero(F.col("PurchaseQuantity") - F.col("SalesQuantity")))
-    price = F.when(F.col("AvgUnitCost") > 0, F.col("AvgUnitCost")).otherwise(F.col("ReferencePurchasePrice"))
-    return (
-        j.withColumn("InventoryChangeUnits", money(F.col("EndingInventoryUnits") - F.col("BeginningInventoryUnits")))
-        .withColumn("UnsoldQuantity", money(unsold))
-        .withColumn("InventoryAtRisk", as_double(F.col("UnsoldQuantity")) * price)
-        .withColumn(
-            "SellThroughRate",
-            guarded_ratio(F.col("SalesQuantity"), F.col("BeginningInventoryUnits") + F.col("PurchaseQuantity")),
+    unsold = money(
+        F.when(F.col("EndingInventoryUnits") > 0, F.col("EndingInventoryUnits")).otherwise(
+            clip_at_zero(F.col("PurchaseQuantity") - F.col("SalesQuantity"))
         )
     )
+    price = F.when(F.col("AvgUnitCost") > 0, F.col("AvgUnitCost")).otherwise(F.col("ReferencePurchasePrice"))
+    return j.select(
+        "*",
+        money(F.col("EndingInventoryUnits") - F.col("BeginningInventoryUnits")).alias("InventoryChangeUnits"),
+        unsold.alias("UnsoldQuantity"),
+        (as_double(unsold) * price).alias("InventoryAtRisk"),
+        guarded_ratio(F.col("SalesQuantity"), F.col("BeginningInventoryUnits") + F.col("PurchaseQuantity")).alias(
+            "SellThroughRate"
+        ),
+    )
 
 
 def brand_rows(
@@ -235,7 +239,8 @@ def vendor_brand_performance(rows: DataFrame) -> DataFrame:
         "PurchaseVendorName", "SalesVendorName", "PriceVendorName", "InvoiceVendorName", F.lit(UNKNOWN_LABEL)
     )
     desc = F.coalesce("PurchaseDescription", "SalesDescription", "PriceDescription", F.lit(UNKNOWN_LABEL))
-    return rows.withColumn("VendorName", name).withColumn("Description", desc).select(*BRAND_TABLE_COLUMNS)
+    labelled = rows.drop("VendorName", "Description").select("*", name.alias("VendorName"), desc.alias("Description"))
+    return labelled.select(*BRAND_TABLE_COLUMNS)
 
 
 def published_brand_order(df: DataFrame) -> DataFrame:

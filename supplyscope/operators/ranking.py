@@ -6,8 +6,9 @@ the same exact answers with work spread over the cluster:
 1. count each distinct value (a hash aggregation; a value held by many rows
    is one row here, so hot values cost nothing extra);
 2. cut the distinct values into ordered ranges at approximate quantile
-   bounds (a bounded sketch; only the bounds, at most ``ranges - 1`` numbers
-   per group, reach the driver);
+   bounds (a bounded sketch of at most ``ranges - 1`` numbers per group,
+   broadcast to the tasks; small inputs, checked by their distinct count,
+   stay in one range);
 3. take running counts inside each range with a window partitioned by range;
 4. add the total of all earlier ranges, from a window over one row per range.
 
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 64
 SKETCH_ACCURACY = 10_000
+# Up to this many distinct values per group, all of them form one range, so
+# the running counts take one window task per group; above it the values are
+# cut at the sketch bounds.
+SINGLE_RANGE_LIMIT = 200_000
 
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
@@ -34,54 +39,25 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
     return max(1, min(int(conf), 4096))
 
 
-def _range_bounds(counts: DataFrame, value: str, by: Sequence[str], ranges: int) -> dict[tuple, list]:
-    """Approximate quantile bounds of the distinct values, per group."""
-    if ranges <= 1:
-        return {}
-    probs = [i / ranges for i in range(1, ranges)]
-    rows = (
-        counts.groupBy(*by)
-        .agg(F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("b"))
-        .collect()
-    )
-    return {tuple(r[c] for c in by): sorted(set(x for x in r["b"] if x is not None)) for r in rows}
-
-
-def _range_expr(value: Column, by: Sequence[str], bounds: dict[tuple, list]) -> Column:
-    """Index of the range holding ``value``: the number of bounds below it."""
-
-    def below(bs: list) -> Column:
-        if not bs:
-            return F.lit(0)
-        return F.size(F.filter(F.array(*[F.lit(b) for b in bs]), lambda x: x < value))
-
-    if not bounds:
-        return F.lit(0)
-    if not by:
-        return below(next(iter(bounds.values())))
-    expr = None
-    for group, bs in bounds.items():
-        cond = None
-        for c, v in zip(by, group):
-            t = F.col(c).eqNullSafe(F.lit(v))
-            cond = t if cond is None else cond & t
-        expr = F.when(cond, below(bs)) if expr is None else expr.when(cond, below(bs))
-    return expr.otherwise(F.lit(0))
-
-
 def value_positions(
     df: DataFrame,
     value: str,
     by: Sequence[str] = (),
     ranges: int | None = None,
+    single_range_limit: int = SINGLE_RANGE_LIMIT,
 ) -> DataFrame:
     """Distinct values of ``value`` (per ``by`` group) with their positions.
 
     Columns: ``by``, ``value``, ``cnt`` (rows holding the value), ``below``
     (rows with a smaller value), ``distinct_below`` (distinct smaller
     values), ``n`` (rows in the group) and ``n_distinct``. Null values are
-    left out. ``by`` should name few groups (such as metric names): their
-    range bounds travel to the driver.
+    left out.
+
+    The range bounds come from a one-row-per-group sketch (at most
+    ``ranges - 1`` numbers each) that is broadcast to the tasks; ``by`` must
+    therefore name few groups, such as metric names. A broadcast is computed
+    once per query, so every task sees the same bounds even when stages are
+    re-run.
     """
     by = list(by)
     counts = (
@@ -90,8 +66,18 @@ def value_positions(
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
     k = _range_count(df, ranges)
-    bounds = _range_bounds(counts, value, by, k)
-    ranged = counts.withColumn("_range", _range_expr(F.col(value), by, bounds))
+    sketch_aggs = [F.count(F.lit(1)).alias("_nd")]
+    if k > 1:
+        probs = [i / k for i in range(1, k)]
+        sketch_aggs.append(F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_bounds"))
+    sketch = counts.groupBy(*by).agg(*sketch_aggs)
+    ranged = counts.join(F.broadcast(sketch), by) if by else counts.crossJoin(F.broadcast(sketch))
+    if k > 1:
+        cut = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))
+        range_index = F.when(F.col("_nd") <= single_range_limit, F.lit(0)).otherwise(cut)
+    else:
+        range_index = F.lit(0)
+    ranged = ranged.select(*by, value, "cnt", range_index.alias("_range"))
 
     in_range = Window.partitionBy(*by, "_range").orderBy(value)
     local = ranged.select(
@@ -129,9 +115,11 @@ def value_positions(
     )
 
 
-def average_rank_numerator(positions: DataFrame, descending: bool = False) -> Column:
+def average_rank_numerator(descending: bool = False) -> Column:
     """``2 x`` the mean 1-based position of a value's tie group.
 
+    An expression over the columns of :func:`value_positions`.
+
     For ascending order the tie group of a value with ``below`` smaller rows
     and ``cnt`` ties spans positions ``below + 1 .. below + cnt``, so twice
     its mean is ``2 * below + cnt + 1``. Descending order counts the larger
@@ -141,8 +129,8 @@ def average_rank_numerator(positions: DataFrame, descending: bool = False) -> Co
     return 2 * before + F.col("cnt") + 1
 
 
-def dense_rank_desc(positions: DataFrame) -> Column:
-    """Dense rank with 1 for the largest value."""
+def dense_rank_desc() -> Column:
+    """Dense rank with 1 for the largest value, over :func:`value_positions` columns."""
     return F.col("n_distinct") - F.col("distinct_below")
 
 

@@ -86,32 +86,44 @@ def vendor_rollup(rows: DataFrame) -> DataFrame:
         F.max("FreightCost").alias("FreightCost"),
     )
     spread = F.col("VendorNumber").isNotNull() & (F.col("PurchaseCost") > 0)
-    out = (
-        agg.withColumn("GrossProfit", money(F.col("Revenue") - F.col("PurchaseCost")))
-        .withColumn("AllocatedFreight", F.when(spread, as_double(F.col("FreightCost"))).otherwise(F.lit(0.0)))
-        .withColumn("AdjustedProfit", as_double(F.col("GrossProfit")) - F.col("AllocatedFreight"))
-        .withColumn("InventoryChangeUnits", F.col("EndingInventoryUnits") - F.col("BeginningInventoryUnits"))
-        .withColumn("GrossMarginPct", guarded_ratio(F.col("GrossProfit"), F.col("Revenue")) * 100)
-        .withColumn("AdjustedMarginPct", guarded_ratio(F.col("AdjustedProfit"), F.col("Revenue")) * 100)
-        .withColumn("StockTurnover", guarded_ratio(F.col("SalesQuantity"), F.col("PurchaseQuantity")))
-        .withColumn(
-            "SellThroughRate",
-            guarded_ratio(F.col("SalesQuantity"), F.col("BeginningInventoryUnits") + F.col("PurchaseQuantity")),
-        )
-        .withColumn("SalesToPurchaseRatio", guarded_ratio(F.col("Revenue"), F.col("PurchaseCost")))
-        .withColumn("AvgLeadDays", guarded_ratio(F.col("AvgLeadDaysWeightedSum"), F.col("AvgLeadDaysWeight")))
+    gross = F.col("Revenue") - F.col("PurchaseCost")
+    freight = F.when(spread, as_double(F.col("FreightCost"))).otherwise(F.lit(0.0))
+    adjusted = as_double(gross) - freight
+    buy_or_hold = F.col("BeginningInventoryUnits") + F.col("PurchaseQuantity")
+
+    def count(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+    return agg.select(
+        "VendorNumber",
+        count("BrandCount"),
+        count("CategoryCount"),
+        money("PurchaseQuantity").alias("PurchaseQuantity"),
+        money("SalesQuantity").alias("SalesQuantity"),
+        money("PurchaseCost").alias("PurchaseCost"),
+        money("Revenue").alias("Revenue"),
+        money(gross).alias("GrossProfit"),
+        freight.alias("AllocatedFreight"),
+        adjusted.alias("AdjustedProfit"),
+        money("ExciseTax").alias("ExciseTax"),
+        "InventoryAtRisk",
+        money("UnsoldQuantity").alias("UnsoldQuantity"),
+        money("BeginningInventoryUnits").alias("BeginningInventoryUnits"),
+        money("EndingInventoryUnits").alias("EndingInventoryUnits"),
+        money(F.col("EndingInventoryUnits") - F.col("BeginningInventoryUnits")).alias("InventoryChangeUnits"),
+        money("EndingInventoryRetailValue").alias("EndingInventoryRetailValue"),
+        count("PurchaseLineCount"),
+        count("InvoiceCount"),
+        count("AvgLeadDaysWeightedSum"),
+        count("AvgLeadDaysWeight"),
+        (guarded_ratio(gross, F.col("Revenue")) * 100).alias("GrossMarginPct"),
+        (guarded_ratio(adjusted, F.col("Revenue")) * 100).alias("AdjustedMarginPct"),
+        guarded_ratio(F.col("SalesQuantity"), F.col("PurchaseQuantity")).alias("StockTurnover"),
+        guarded_ratio(F.col("SalesQuantity"), buy_or_hold).alias("SellThroughRate"),
+        guarded_ratio(F.col("Revenue"), F.col("PurchaseCost")).alias("SalesToPurchaseRatio"),
+        guarded_ratio(F.col("AvgLeadDaysWeightedSum"), F.col("AvgLeadDaysWeight")).alias("AvgLeadDays"),
+        money("FreightCost").alias("FreightCost"),
     )
-    decimals = [
-        "PurchaseQuantity", "SalesQuantity", "PurchaseCost", "Revenue", "ExciseTax", "UnsoldQuantity",
-        "BeginningInventoryUnits", "EndingInventoryUnits", "EndingInventoryRetailValue", "InventoryChangeUnits",
-        "GrossProfit", "FreightCost",
-    ]
-    longs = ["BrandCount", "CategoryCount", "PurchaseLineCount", "InvoiceCount", "AvgLeadDaysWeightedSum", "AvgLeadDaysWeight"]
-    for c in decimals:
-        out = out.withColumn(c, money(c))
-    for c in longs:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
-    return out
 
 
 def vendor_display_names(rows: DataFrame) -> DataFrame:
@@ -154,8 +166,8 @@ def vendor_scorecard(
         "VendorNumber", F.col("m.metric").alias("metric"), F.col("m.value").alias("value")
     )
     pos = value_positions(long, "value", by=["metric"], ranges=ranges)
-    asc = average_rank_numerator(pos, descending=False)
-    desc = average_rank_numerator(pos, descending=True)
+    asc = average_rank_numerator(descending=False)
+    desc = average_rank_numerator(descending=True)
     term = F.lit(0)
     for metric, (w, descending) in weights.items():
         term = F.when(F.col("metric") == metric, F.lit(w) * (desc if descending else asc)).otherwise(term)
@@ -166,7 +178,7 @@ def vendor_scorecard(
         .agg(F.sum("contribution").alias("ScoreNumerator"), F.max("n").alias("VendorCount"))
     )
     ranks = value_positions(scored, "ScoreNumerator", ranges=ranges).select(
-        "ScoreNumerator", dense_rank_desc(None).alias("PerformanceRank")
+        "ScoreNumerator", dense_rank_desc().alias("PerformanceRank")
     )
     out = scored.join(ranks, "ScoreNumerator", "inner")
     return out.select(
@@ -201,12 +213,15 @@ def vendor_share_of_total(rollup: DataFrame) -> DataFrame:
     )
 
 
-def vendor_summary(rows: DataFrame, rollup: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """The published 33-column vendor summary (unsorted)."""
+def vendor_table(rows: DataFrame, rollup: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Every vendor column: roll-up, display name, shares of total and scorecard.
+
+    All inputs are one row per vendor; the joins match null vendor numbers.
+    """
     shares = vendor_share_of_total(rollup).select("VendorNumber", "RevenueSharePct", "CostSharePct")
     names = vendor_display_names(rows)
     r = rollup.alias("r")
-    out = (
+    return (
         r.join(names.alias("n"), F.col("r.VendorNumber").eqNullSafe(F.col("n.VendorNumber")), "left")
         .join(shares.alias("s"), F.col("r.VendorNumber").eqNullSafe(F.col("s.VendorNumber")), "left")
         .join(scorecard.alias("c"), F.col("r.VendorNumber").eqNullSafe(F.col("c.VendorNumber")), "left")
@@ -215,12 +230,18 @@ def vendor_summary(rows: DataFrame, rollup: DataFrame, scorecard: DataFrame) ->
             F.col("n.VendorName"),
             F.col("s.RevenueSharePct"),
             F.col("s.CostSharePct"),
+            F.col("c.ScoreNumerator"),
+            F.col("c.VendorCount"),
             F.col("c.PerformanceScore"),
             F.col("c.PerformanceRank"),
             F.col("c.PerformanceTier"),
         )
     )
-    return out.select(*SUMMARY_COLUMNS)
+
+
+def vendor_summary(rows: DataFrame, rollup: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """The published 33-column vendor summary (unsorted)."""
+    return vendor_table(rows, rollup, scorecard).select(*SUMMARY_COLUMNS)
 
 
 def published_summary_order(df: DataFrame) -> DataFrame:

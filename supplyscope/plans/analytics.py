@@ -53,21 +53,40 @@ def build_brand_rows(inputs: dict[str, DataFrame], checkpoint: bool = True) -> D
     """All brand-grain columns for every key bought or sold."""
     s = summarize_inputs(inputs)
     rows = B.brand_rows(s.purchases, s.sales, s.prices, s.freight, s.stock)
-    rows = rows.withColumn(
-        "VendorName",
-        F.coalesce("PurchaseVendorName", "SalesVendorName", "PriceVendorName", "InvoiceVendorName"),
+    rows = rows.select(
+        "*", F.coalesce("PurchaseVendorName", "SalesVendorName", "PriceVendorName", "InvoiceVendorName").alias("VendorName")
     )
-    return materialize(rows) if checkpoint else rows
+    return materialize(rows, "brand_rows") if checkpoint else rows
 
 
 def build_vendor_tables(inputs: dict[str, DataFrame], checkpoint: bool = True) -> VendorTables:
     """Brand rows, vendor roll-up, scorecard and the 33-column summary."""
     rows = build_brand_rows(inputs, checkpoint)
-    return vendor_tables_from_rows(rows)
+    return vendor_tables_from_rows(rows, checkpoint)
 
 
-def vendor_tables_from_rows(rows: DataFrame) -> VendorTables:
+SCORECARD_COLUMNS: tuple[str, ...] = (
+    "VendorNumber", "ScoreNumerator", "VendorCount", "PerformanceScore", "PerformanceRank", "PerformanceTier",
+)
+
+
+def vendor_tables_from_rows(rows: DataFrame, checkpoint: bool = True) -> VendorTables:
+    """Vendor grain tables from brand rows.
+
+    Roll-up, names, shares and scorecard are joined into one vendor table
+    that is written once; the roll-up, scorecard and summary are projections
+    of it, so the ranks behind the score are computed a single time however
+    many reports read them.
+    """
     rollup = V.vendor_rollup(rows)
     scorecard = V.vendor_scorecard(rollup)
-    summary = V.vendor_summary(rows, rollup, scorecard)
-    return VendorTables(rows=rows, rollup=rollup, scorecard=scorecard, summary=summary)
+    full = V.vendor_table(rows, rollup, scorecard)
+    if checkpoint:
+        full = materialize(full, "vendor_table")
+    rollup_cols = [c for c in full.columns if c not in ("VendorName", "RevenueSharePct", "CostSharePct") and c not in SCORECARD_COLUMNS[1:]]
+    return VendorTables(
+        rows=rows,
+        rollup=full.select(*rollup_cols),
+        scorecard=full.select(*SCORECARD_COLUMNS),
+        summary=full.select(*V.SUMMARY_COLUMNS),
+    )

@@ -66,12 +66,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once, write it to the shared folder and read it back.
 
-    The checkpoint is written to the shared checkpoint folder, so later
-    stages that reuse the result survive the loss of executors without
-    recomputing the whole chain.
+    The result is a plain Parquet scan: its lineage starts at the written
+    files, so later stages that reuse it survive the loss of executors
+    without recomputing the whole chain, and the optimizer sees its real
+    size when choosing join strategies. Each call writes a new folder.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_folder(spark, f"materialized/{purpose}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
