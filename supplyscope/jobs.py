@@ -13,14 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.operators import brand as B
+from supplyscope.operators import graph as G
+from supplyscope.operators import quality as QC
+from supplyscope.operators import reconciliation as RC
 from supplyscope.operators import rollups as R
+from supplyscope.operators import segments as SG
+from supplyscope.operators import sketches as SK
 from supplyscope.operators import summaries as S
 from supplyscope.operators import vendor as V
 from supplyscope.operators import watchlist as W
 from supplyscope.plans import dashboard as D
+from supplyscope.plans import refresh as P
 from supplyscope.plans import reports as Q
 from supplyscope.plans.analytics import VendorTables, build_vendor_tables
+from supplyscope.session import work_folder
 from supplyscope.sources.inputs import INPUT_TABLES, read_input
+from supplyscope.streaming import summaries as ST
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -284,3 +292,140 @@ def closing_stock_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def working_capital_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.working_capital_release(_vendor_tables(spark, data_dir).rollup)
+
+
+# ---------------------------------------------------------------- publishing and SQL
+
+
+def vendor_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the six published tables into a new folder; their row counts."""
+    out_dir = work_folder(spark, "published")
+    return P.refresh_vendor_tables(spark, _inputs(spark, data_dir), out_dir)
+
+
+def ad_hoc_sql_over_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analyst's SQL question answered over the six published tables as views."""
+    tables = P.vendor_analytics_tables(_inputs(spark, data_dir))
+    return P.run_sql(spark, tables, P.TIER_WATCHLIST_SQL)
+
+
+# ---------------------------------------------------------------- data quality and reconciliation
+
+
+def raw_input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input column: rows, null or blank values and unparseable values."""
+    inputs = {t: read_input(spark, data_dir, t) for t in INPUT_TABLES}
+    return QC.raw_input_quality_report(inputs)
+
+
+def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly repeated rows in each raw input."""
+    inputs = {t: read_input(spark, data_dir, t) for t in INPUT_TABLES}
+    return QC.repeated_row_report(inputs)
+
+
+def vendor_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors whose cleaned names disagree across rows and tables."""
+    return QC.vendor_name_conflicts(
+        _read(spark, data_dir, "purchases"),
+        _read(spark, data_dir, "store_sales"),
+        read_input(spark, data_dir, "purchase_prices"),
+        _read(spark, data_dir, "vendor_invoices"),
+    )
+
+
+def invoice_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoiced value against purchase-line value per order, with a status."""
+    return RC.invoice_purchase_reconciliation(_read(spark, data_dir, "purchases"), _read(spark, data_dir, "vendor_invoices"))
+
+
+def purchase_sales_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys bought only, sold only, both, and without a price entry, per vendor."""
+    return RC.purchase_sales_key_coverage(
+        _read(spark, data_dir, "purchases"), _read(spark, data_dir, "store_sales"), read_input(spark, data_dir, "purchase_prices")
+    )
+
+
+def unmatched_stock_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced keys whose price description misses the stock of a stocked brand."""
+    return RC.unmatched_stock_descriptions(
+        _read(spark, data_dir, "purchases"),
+        _read(spark, data_dir, "store_sales"),
+        S.price_reference(_read(spark, data_dir, "purchase_prices")),
+        S.stock_reconciliation(_read(spark, data_dir, "begin_inventory"), _read(spark, data_dir, "end_inventory")),
+    )
+
+
+def vendor_lead_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lead-time lines and their distribution per vendor."""
+    return RC.vendor_lead_time_profile(_read(spark, data_dir, "purchases"))
+
+
+def freight_rate_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight as a percent of invoiced value per vendor."""
+    return RC.freight_rate_by_vendor(S.vendor_freight(_read(spark, data_dir, "vendor_invoices")))
+
+
+def price_list_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List markup between reference retail and purchase price per key."""
+    return RC.price_list_markup(S.price_reference(_read(spark, data_dir, "purchase_prices")))
+
+
+# ---------------------------------------------------------------- sketches, graph and segments
+
+
+def approx_brands_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_brands_per_vendor(_read(spark, data_dir, "store_sales"))
+
+
+def approx_inventory_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_inventory_risk_quantiles(_vendor_tables(spark, data_dir).rollup)
+
+
+def approx_top_revenue_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SK.approx_top_revenue_vendors(_read(spark, data_dir, "store_sales"))
+
+
+def vendor_brand_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors linked, directly or through others, by listing the same brand."""
+    return G.connected_vendor_groups(read_input(spark, data_dir, "purchase_prices"))
+
+
+def vendor_segment_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commercial segments of vendors from k-means on their scorecard metrics."""
+    return SG.vendor_segments(_vendor_tables(spark, data_dir).summary)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_stream(spark: SparkSession, name: str, summary_of, data_dir: str, table: str) -> DataFrame:
+    work = work_folder(spark, f"streams/{name}")
+    stream = ST.stream_input(spark, data_dir, table)
+    query = ST.write_running_table(summary_of(stream), f"{work}/table", f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/table")
+
+
+def streaming_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-key sales summary maintained from store sales read as a stream."""
+    return _run_stream(spark, "sales_summary", ST.running_sales_summary, data_dir, "store_sales")
+
+
+def streaming_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-key purchase summary maintained from purchase lines read as a stream."""
+    return _run_stream(spark, "purchase_summary", ST.running_purchase_summary, data_dir, "purchases")
+
+
+def streaming_daily_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue, units and lines per vendor from the sales stream."""
+    return _run_stream(spark, "daily_vendor_revenue", ST.daily_vendor_revenue, data_dir, "store_sales")
+
+
+def streaming_vendor_freight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor freight, invoice value and distinct orders from invoices read as a stream."""
+    work = work_folder(spark, "streams/vendor_freight")
+    stream = ST.stream_input(spark, data_dir, "vendor_invoices")
+    query = ST.write_freight_partials(stream, f"{work}/parts", f"{work}/checkpoint")
+    query.awaitTermination()
+    return ST.vendor_freight_from_partials(spark, f"{work}/parts")
