@@ -117,15 +117,21 @@ def load_csv_folder(
 ) -> DataFrame:
     """Load every published CSV file of ``folder`` into a catalog table named after it.
 
-    Types are inferred from the data; an existing table of the same name is
-    replaced. Returns one row per table with its data rows and header
-    fields.
+    Types are inferred from the data; quoted fields may hold line breaks; an
+    existing table of the same name is replaced. Returns one row per table
+    with its data rows and header fields.
     """
     table_root = table_root.rstrip("/")
     results = []
     for path in csv_files(spark, folder):
         name = table_name_for(path.rsplit("/", 1)[-1])
-        df = spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+        df = (
+            spark.read.option("header", True)
+            .option("inferSchema", True)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .csv(path)
+        )
         df.write.mode("overwrite").format("parquet").option("path", f"{table_root}/{name}").saveAsTable(
             _qualified(name, database)
         )
