@@ -48,7 +48,8 @@ def read_purchase_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 def applied_batches(spark: SparkSession, store_path: str) -> list[str]:
     """Batch ids already merged into the store."""
-    return sorted(r[BATCH_COLUMN] for r in spark.read.parquet(store_path).select(BATCH_COLUMN).distinct().collect())
+    rows = spark.read.parquet(store_path).select(BATCH_COLUMN).distinct().collect()
+    return sorted(str(r[BATCH_COLUMN]) for r in rows)
 
 
 def compact_store(spark: SparkSession, store_path: str, compacted_path: str, batch_id: str = "compacted") -> None:
