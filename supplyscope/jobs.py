@@ -35,12 +35,13 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_input(spark, data_dir, table, keep_order=(table == "purchase_prices"))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def raw_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six raw inputs of ``data_dir``, read by column name and checked."""
     return {t: _read(spark, data_dir, t) for t in INPUT_TABLES}
 
 
 def _vendor_tables(spark: SparkSession, data_dir: str) -> VendorTables:
-    return build_vendor_tables(_inputs(spark, data_dir))
+    return build_vendor_tables(raw_inputs(spark, data_dir))
 
 
 # ---------------------------------------------------------------- summaries
@@ -193,26 +194,32 @@ def inventory_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio totals report: revenue, procurement cost, adjusted profit, margin and vendor count."""
     return Q.executive_kpis(_vendor_tables(spark, data_dir).summary)
 
 
 def vendor_scorecard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vendor with rounded money and ratios, rank and tier, by adjusted profit."""
     return Q.vendor_scorecard_report(_vendor_tables(spark, data_dir).summary)
 
 
 def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-ranked vendors with rounded money, margin and score."""
     return Q.top_performers(_vendor_tables(spark, data_dir).summary)
 
 
 def commercial_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten selling vendors that lose the most after freight."""
     return Q.commercial_review(_vendor_tables(spark, data_dir).summary)
 
 
 def cost_heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vendors with the largest purchase cost, with cost and revenue shares."""
     return Q.cost_heavy_suppliers(_vendor_tables(spark, data_dir).summary)
 
 
 def purchase_sales_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vendors with the most inventory at risk, with units bought, sold and unsold."""
     return Q.purchase_sales_imbalance(_vendor_tables(spark, data_dir).summary)
 
 
@@ -222,6 +229,7 @@ def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def three_way_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ranks by adjusted profit, revenue and margin; the top 15 by profit rank."""
     return Q.three_way_ranking(_vendor_tables(spark, data_dir).summary)
 
 
@@ -229,22 +237,27 @@ def three_way_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six headline portfolio figures rounded to cents."""
     return D.portfolio_kpis(_vendor_tables(spark, data_dir).rollup)
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six unrounded portfolio metrics as (Metric, Value) rows."""
     return D.kpi_snapshot(_vendor_tables(spark, data_dir).summary)
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest vendors by purchase cost and their joint share of all cost."""
     return D.spend_concentration(_vendor_tables(spark, data_dir).summary)
 
 
 def inventory_exposure_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve vendors with the most inventory at risk."""
     return D.inventory_exposure_top(_vendor_tables(spark, data_dir).summary)
 
 
 def lead_time_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor lead time, adjusted margin, revenue and tier."""
     return D.lead_time_vs_margin(_vendor_tables(spark, data_dir).summary)
 
 
@@ -254,14 +267,17 @@ def category_profit_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen best-ranked vendors with score, profit, margin, turnover and tier."""
     return D.score_leaderboard(_vendor_tables(spark, data_dir).summary)
 
 
 def cost_efficiency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor cost share and adjusted margin against the two portfolio medians."""
     return D.cost_efficiency_matrix(_vendor_tables(spark, data_dir).summary)
 
 
 def mismatch_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen vendors with the largest buying-selling mismatch."""
     return D.mismatch_review(_vendor_tables(spark, data_dir).summary)
 
 
@@ -271,26 +287,32 @@ def weak_vendor_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two ten-vendor panels in millions: top adjusted profit and top inventory at risk."""
     return D.portfolio_overview(_vendor_tables(spark, data_dir).summary)
 
 
 def vendor_metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of six vendor metrics across all vendors."""
     return D.vendor_metric_profile(_vendor_tables(spark, data_dir).summary)
 
 
 def top_ten_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of total revenue held by the ten largest vendors."""
     return D.top_ten_revenue_share(_vendor_tables(spark, data_dir).rollup)
 
 
 def loss_making_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors with negative adjusted profit, and all vendors."""
     return D.loss_making_vendor_count(_vendor_tables(spark, data_dir).rollup)
 
 
 def closing_stock_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock units attributed to vendors."""
     return D.closing_stock_units(_vendor_tables(spark, data_dir).rollup)
 
 
 def working_capital_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash a ten percent cut of inventory at risk would free."""
     return D.working_capital_release(_vendor_tables(spark, data_dir).rollup)
 
 
@@ -300,12 +322,12 @@ def working_capital_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the six published tables into a new folder; their row counts."""
     out_dir = work_folder(spark, "published")
-    return P.refresh_vendor_tables(spark, _inputs(spark, data_dir), out_dir)
+    return P.refresh_vendor_tables(spark, raw_inputs(spark, data_dir), out_dir)
 
 
 def ad_hoc_sql_over_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's SQL question answered over the six published tables as views."""
-    tables = P.vendor_analytics_tables(_inputs(spark, data_dir))
+    tables = P.vendor_analytics_tables(raw_inputs(spark, data_dir))
     return P.run_sql(spark, tables, P.TIER_WATCHLIST_SQL)
 
 
@@ -375,14 +397,17 @@ def price_list_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_brands_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct brands each vendor sells (HyperLogLog++)."""
     return SK.approx_brands_per_vendor(_read(spark, data_dir, "store_sales"))
 
 
 def approx_inventory_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p75 and p90 of vendor inventory at risk."""
     return SK.approx_inventory_risk_quantiles(_vendor_tables(spark, data_dir).rollup)
 
 
 def approx_top_revenue_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vendors with the largest sales revenue."""
     return SK.approx_top_revenue_vendors(_read(spark, data_dir, "store_sales"))
 
 

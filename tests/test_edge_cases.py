@@ -127,9 +127,9 @@ def test_empty_inputs_give_four_empty_tiers(spark):
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
-    from supplyscope.jobs import _inputs
+    from supplyscope.jobs import raw_inputs
 
-    base = _inputs(spark, small_dir)
+    base = raw_inputs(spark, small_dir)
     one = {t: df.coalesce(1) for t, df in base.items()}
     many = {t: df.repartition(16) for t, df in base.items()}
     a = build_vendor_tables(one).summary

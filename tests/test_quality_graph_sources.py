@@ -101,11 +101,11 @@ def test_missing_column_fails_before_output(spark, scratch):
 
 
 def test_publish_then_reload_round_trip(spark, small_dir, scratch):
-    from supplyscope.jobs import _inputs
+    from supplyscope.jobs import raw_inputs
 
-    counts = {r.table_name: r.row_count for r in refresh_vendor_tables(spark, _inputs(spark, small_dir), scratch).collect()}
+    counts = {r.table_name: r.row_count for r in refresh_vendor_tables(spark, raw_inputs(spark, small_dir), scratch).collect()}
     assert counts["vendor_tier_summary"] == 4 and counts["vendor_watchlist"] <= 25
-    again = {r.table_name: r.row_count for r in refresh_vendor_tables(spark, _inputs(spark, small_dir), scratch).collect()}
+    again = {r.table_name: r.row_count for r in refresh_vendor_tables(spark, raw_inputs(spark, small_dir), scratch).collect()}
     assert again == counts
     folder = os.path.join(scratch, "csvs")
     os.makedirs(folder)
