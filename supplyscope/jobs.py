@@ -224,6 +224,7 @@ def purchase_sales_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product class: vendor and brand counts with rounded money and gross margin."""
     vt = _vendor_tables(spark, data_dir)
     return Q.category_contribution(R.category_performance_summary(vt.rows))
 
@@ -262,6 +263,7 @@ def lead_time_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_profit_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and adjusted profit per product class, largest profit first."""
     vt = _vendor_tables(spark, data_dir)
     return D.category_profit_pools(R.category_performance_summary(vt.rows))
 
@@ -282,6 +284,7 @@ def mismatch_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weak_vendor_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand rows of the five lowest-profit vendors, twenty rows in total."""
     vt = _vendor_tables(spark, data_dir)
     return D.weak_vendor_drilldown(vt.rows, vt.summary)
 
