@@ -39,12 +39,28 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
     return max(1, min(int(conf), 4096))
 
 
+def _positions_in_one_window(counts: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """Positions from one window per group, for inputs proven small."""
+    ordered = Window.partitionBy(*by).orderBy(value)
+    whole = Window.partitionBy(*by)
+    return counts.select(
+        *by,
+        value,
+        F.col("cnt").cast("bigint").alias("cnt"),
+        (F.sum("cnt").over(ordered) - F.col("cnt")).cast("bigint").alias("below"),
+        (F.row_number().over(ordered) - 1).cast("bigint").alias("distinct_below"),
+        F.sum("cnt").over(whole).cast("bigint").alias("n"),
+        F.count(F.lit(1)).over(whole).cast("bigint").alias("n_distinct"),
+    )
+
+
 def value_positions(
     df: DataFrame,
     value: str,
     by: Sequence[str] = (),
     ranges: int | None = None,
     single_range_limit: int = SINGLE_RANGE_LIMIT,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Distinct values of ``value`` (per ``by`` group) with their positions.
 
@@ -53,6 +69,11 @@ def value_positions(
     values), ``n`` (rows in the group) and ``n_distinct``. Null values are
     left out.
 
+    ``max_rows`` is an upper bound on the rows of ``df`` known to the caller
+    (for instance the counted size of a written table). When it is within
+    ``single_range_limit`` each group is ordered in one window task, which
+    that bound keeps small; otherwise the ranges below are used.
+
     The range bounds come from a one-row-per-group sketch (at most
     ``ranges - 1`` numbers each) that is broadcast to the tasks; ``by`` must
     therefore name few groups, such as metric names. A broadcast is computed
@@ -65,6 +86,8 @@ def value_positions(
         .groupBy(*by, value)
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+    if max_rows is not None and max_rows <= single_range_limit:
+        return _positions_in_one_window(counts, value, by)
     k = _range_count(df, ranges)
     sketch_aggs = [F.count(F.lit(1)).alias("_nd")]
     if k > 1:
@@ -140,6 +163,7 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     ranges: int | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` (per ``by`` group).
 
@@ -150,7 +174,7 @@ def exact_quantiles(
     result always has exactly one row.
     """
     by = list(by)
-    pos = value_positions(df, value, by, ranges)
+    pos = value_positions(df, value, by, ranges, max_rows=max_rows)
     groups = pos.select(*by, "n").distinct()
     wanted = F.array(
         *[F.struct(F.lit(name).alias("name"), F.lit(float(q)).alias("q")) for name, q in probabilities.items()]

@@ -145,6 +145,7 @@ def vendor_scorecard(
     rollup: DataFrame,
     weights: Mapping[str, tuple[int, bool]] | None = None,
     ranges: int | None = None,
+    max_vendors: int | None = None,
 ) -> DataFrame:
     """Score, dense rank and tier of every vendor.
 
@@ -155,6 +156,9 @@ def vendor_scorecard(
     are equal exactly, the rank is a dense rank of S, and tier edges are
     integer comparisons.
 
+    ``max_vendors`` is a known upper bound on the vendor count; see
+    :func:`supplyscope.operators.ranking.value_positions`.
+
     Output: VendorNumber, ScoreNumerator, VendorCount, PerformanceScore,
     PerformanceRank, PerformanceTier.
     """
@@ -165,7 +169,7 @@ def vendor_scorecard(
     long = rollup.select("VendorNumber", F.explode(metric_values).alias("m")).select(
         "VendorNumber", F.col("m.metric").alias("metric"), F.col("m.value").alias("value")
     )
-    pos = value_positions(long, "value", by=["metric"], ranges=ranges)
+    pos = value_positions(long, "value", by=["metric"], ranges=ranges, max_rows=max_vendors)
     asc = average_rank_numerator(descending=False)
     desc = average_rank_numerator(descending=True)
     term = F.lit(0)
@@ -177,7 +181,7 @@ def vendor_scorecard(
         .groupBy("VendorNumber")
         .agg(F.sum("contribution").alias("ScoreNumerator"), F.max("n").alias("VendorCount"))
     )
-    ranks = value_positions(scored, "ScoreNumerator", ranges=ranges).select(
+    ranks = value_positions(scored, "ScoreNumerator", ranges=ranges, max_rows=max_vendors).select(
         "ScoreNumerator", dense_rank_desc().alias("PerformanceRank")
     )
     out = scored.join(ranks, "ScoreNumerator", "inner")

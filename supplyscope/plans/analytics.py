@@ -79,7 +79,10 @@ def vendor_tables_from_rows(rows: DataFrame, checkpoint: bool = True) -> VendorT
     many reports read them.
     """
     rollup = V.vendor_rollup(rows)
-    scorecard = V.vendor_scorecard(rollup)
+    # Vendors never outnumber brand rows; counting the written rows is a
+    # metadata read that bounds the rank computations.
+    bound = rows.count() if checkpoint else None
+    scorecard = V.vendor_scorecard(rollup, max_vendors=bound)
     full = V.vendor_table(rows, rollup, scorecard)
     if checkpoint:
         full = materialize(full, "vendor_table")

@@ -24,7 +24,10 @@ BATCH_COLUMN = "batch"
 
 
 def merge_purchase_batch(lines: DataFrame, store_path: str, batch_id: str) -> None:
-    """Upsert one batch of raw purchase lines into the stored summary."""
+    """Upsert one batch of raw purchase lines into the stored summary.
+
+    An empty batch changes no key and leaves no partition behind.
+    """
     partial = purchase_summary(lines).select(*KEY, *MEASURES).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
     (
         partial.write.mode("overwrite")

@@ -7,8 +7,8 @@ from supplyscope.plans.incremental import applied_batches, merge_purchase_batch,
 
 def test_batches_merge_to_whole_and_replay_is_harmless(spark, small_dir, scratch):
     lines = spark.read.parquet(f"{small_dir}/purchases.parquet")
-    first = lines.where(F.col("Store") <= 2)
-    second = lines.where(F.col("Store") > 2)
+    first = lines.where(F.col("Store") == 1)
+    second = lines.where(F.col("Store") != 1)
     store = f"{scratch}/store"
     merge_purchase_batch(first, store, "1")
     merge_purchase_batch(second, store, "2")
