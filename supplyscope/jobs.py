@@ -25,8 +25,8 @@ from supplyscope.operators import watchlist as W
 from supplyscope.plans import dashboard as D
 from supplyscope.plans import refresh as P
 from supplyscope.plans import reports as Q
-from supplyscope.plans.analytics import VendorTables, build_vendor_tables
-from supplyscope.session import work_folder
+from supplyscope.plans.analytics import VendorTables, build_brand_rows, build_vendor_tables
+from supplyscope.session import materialize, work_folder
 from supplyscope.sources.inputs import INPUT_TABLES, read_input
 from supplyscope.streaming import summaries as ST
 
@@ -44,6 +44,10 @@ def _vendor_tables(spark: SparkSession, data_dir: str) -> VendorTables:
     return build_vendor_tables(raw_inputs(spark, data_dir))
 
 
+def _brand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_brand_rows(raw_inputs(spark, data_dir))
+
+
 # ---------------------------------------------------------------- summaries
 
 
@@ -89,9 +93,12 @@ def brand_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor freight spread over brand rows by purchase cost."""
-    rows = B.brand_profitability(
-        S.purchase_summary(_read(spark, data_dir, "purchases")),
-        S.sales_summary(_read(spark, data_dir, "store_sales")),
+    rows = materialize(
+        B.brand_profitability(
+            S.purchase_summary(_read(spark, data_dir, "purchases")),
+            S.sales_summary(_read(spark, data_dir, "store_sales")),
+        ),
+        "brand_profitability",
     )
     rows = B.with_freight_allocation(rows, S.vendor_freight(_read(spark, data_dir, "vendor_invoices")))
     return rows.select(
@@ -116,8 +123,8 @@ def brand_inventory_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published 37-column vendor-brand-class table."""
-    vt = _vendor_tables(spark, data_dir)
-    return B.published_brand_order(B.vendor_brand_performance(vt.rows))
+    rows = _brand_rows(spark, data_dir)
+    return B.published_brand_order(B.vendor_brand_performance(rows))
 
 
 # ---------------------------------------------------------------- vendor grain
@@ -154,7 +161,7 @@ def vendor_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 riskiest vendors with risk score and reason."""
     vt = _vendor_tables(spark, data_dir)
-    thresholds = W.inventory_risk_thresholds(vt.rollup)
+    thresholds = W.inventory_risk_thresholds(vt.rollup, max_vendors=vt.vendor_bound)
     return W.vendor_watchlist(vt.summary, thresholds).select(
         "VendorNumber", "RiskScore", "WatchlistReason", "InventoryAtRisk", "AdjustedProfit", "PerformanceTier"
     )
@@ -162,8 +169,8 @@ def vendor_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand rows rolled up per vendor and class."""
-    vt = _vendor_tables(spark, data_dir)
-    out = R.vendor_category_performance(vt.rows)
+    rows = _brand_rows(spark, data_dir)
+    out = R.vendor_category_performance(rows)
     return out.orderBy(
         F.desc_nulls_last("AdjustedProfit"), F.desc_nulls_last("Revenue"),
         F.asc_nulls_last("VendorNumber"), F.asc_nulls_last("Classification"),
@@ -172,8 +179,8 @@ def vendor_category_performance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def category_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per product class."""
-    vt = _vendor_tables(spark, data_dir)
-    return R.category_performance_summary(vt.rows).orderBy(
+    rows = _brand_rows(spark, data_dir)
+    return R.category_performance_summary(rows).orderBy(
         F.desc_nulls_last("AdjustedProfit"), F.asc_nulls_last("Classification")
     )
 
@@ -187,7 +194,7 @@ def vendor_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact p75 and p90 of vendor inventory at risk."""
     vt = _vendor_tables(spark, data_dir)
-    return W.inventory_risk_thresholds(vt.rollup)
+    return W.inventory_risk_thresholds(vt.rollup, max_vendors=vt.vendor_bound)
 
 
 # ---------------------------------------------------------------- reports
@@ -225,13 +232,14 @@ def purchase_sales_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product class: vendor and brand counts with rounded money and gross margin."""
-    vt = _vendor_tables(spark, data_dir)
-    return Q.category_contribution(R.category_performance_summary(vt.rows))
+    rows = _brand_rows(spark, data_dir)
+    return Q.category_contribution(R.category_performance_summary(rows))
 
 
 def three_way_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ranks by adjusted profit, revenue and margin; the top 15 by profit rank."""
-    return Q.three_way_ranking(_vendor_tables(spark, data_dir).summary)
+    vt = _vendor_tables(spark, data_dir)
+    return Q.three_way_ranking(vt.summary, max_vendors=vt.vendor_bound)
 
 
 # ---------------------------------------------------------------- dashboard and figures
@@ -264,8 +272,8 @@ def lead_time_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_profit_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and adjusted profit per product class, largest profit first."""
-    vt = _vendor_tables(spark, data_dir)
-    return D.category_profit_pools(R.category_performance_summary(vt.rows))
+    rows = _brand_rows(spark, data_dir)
+    return D.category_profit_pools(R.category_performance_summary(rows))
 
 
 def score_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +283,8 @@ def score_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_efficiency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor cost share and adjusted margin against the two portfolio medians."""
-    return D.cost_efficiency_matrix(_vendor_tables(spark, data_dir).summary)
+    vt = _vendor_tables(spark, data_dir)
+    return D.cost_efficiency_matrix(vt.summary, max_vendors=vt.vendor_bound)
 
 
 def mismatch_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +305,8 @@ def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of six vendor metrics across all vendors."""
-    return D.vendor_metric_profile(_vendor_tables(spark, data_dir).summary)
+    vt = _vendor_tables(spark, data_dir)
+    return D.vendor_metric_profile(vt.summary, max_vendors=vt.vendor_bound)
 
 
 def top_ten_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:

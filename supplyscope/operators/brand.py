@@ -111,19 +111,21 @@ def with_freight_allocation(rows: DataFrame, vendor_freight: DataFrame) -> DataF
     total purchase cost over its rows; 0 when T <= 0 or the vendor is null,
     so freight of a vendor without purchase spend is dropped. AdjustedProfit
     deducts it from gross profit (excise tax is not deducted).
+
+    ``rows`` is read twice (for T and for the allocation), so callers pass a
+    written table rather than a plan that would rescan the raw inputs.
     """
     spend = rows.where(F.col("VendorNumber").isNotNull()).groupBy("VendorNumber").agg(
         F.sum("PurchaseCost").alias("VendorPurchaseCost")
     )
-    vendors = rows.select("VendorNumber").distinct()
-    v = vendors.alias("v")
+    r = rows.alias("r")
     f = vendor_freight.alias("f")
     sp = spend.alias("sp")
-    vendor_level = (
-        v.join(f, F.col("v.VendorNumber").eqNullSafe(F.col("f.VendorNumber")), "left")
-        .join(sp, F.col("v.VendorNumber") == F.col("sp.VendorNumber"), "left")
+    joined = (
+        r.join(f, F.col("r.VendorNumber").eqNullSafe(F.col("f.VendorNumber")), "left")
+        .join(sp, F.col("r.VendorNumber") == F.col("sp.VendorNumber"), "left")
         .select(
-            F.col("v.VendorNumber").alias("VendorNumber"),
+            "r.*",
             F.coalesce(F.col("f.FreightCost"), _zero()).alias("FreightCost"),
             F.coalesce(F.col("f.InvoiceValue"), _zero()).alias("InvoiceValue"),
             F.coalesce(F.col("f.InvoiceCount"), F.lit(0).cast("bigint")).alias("InvoiceCount"),
@@ -131,16 +133,6 @@ def with_freight_allocation(rows: DataFrame, vendor_freight: DataFrame) -> DataF
             F.coalesce(F.col("sp.VendorPurchaseCost"), _zero()).alias("VendorPurchaseCost"),
         )
     )
-    r = rows.alias("r")
-    vl = vendor_level.alias("vl")
-    joined = r.join(vl, F.col("r.VendorNumber").eqNullSafe(F.col("vl.VendorNumber")), "left").select(
-        "r.*",
-        F.col("vl.FreightCost"),
-        F.col("vl.InvoiceValue"),
-        F.col("vl.InvoiceCount"),
-        F.col("vl.InvoiceVendorName"),
-        F.col("vl.VendorPurchaseCost"),
-    )
     allocated = F.when(
         F.col("VendorNumber").isNotNull() & (F.col("VendorPurchaseCost") > 0),
         as_double(F.col("FreightCost")) * as_double(F.col("PurchaseCost")) / as_double(F.col("VendorPurchaseCost")),
@@ -222,8 +214,7 @@ def brand_rows(
     stock: DataFrame,
 ) -> DataFrame:
     """Every brand-grain column, with the side labels kept for precedence."""
-    rows = brand_profitability(purchase_summary, sales_summary)
-    rows = with_price_reference(rows, price_reference)
+    rows = with_price_reference(brand_profitability(purchase_summary, sales_summary), price_reference)
     rows = with_freight_allocation(rows, vendor_freight)
     return with_stock_exposure(rows, stock)
 

@@ -36,6 +36,8 @@ class VendorTables:
     rollup: DataFrame
     scorecard: DataFrame
     summary: DataFrame
+    # Upper bound on the vendor count (the written brand-row count), when known.
+    vendor_bound: int | None = None
 
 
 def summarize_inputs(inputs: dict[str, DataFrame]) -> InputSummaries:
@@ -52,7 +54,12 @@ def summarize_inputs(inputs: dict[str, DataFrame]) -> InputSummaries:
 def build_brand_rows(inputs: dict[str, DataFrame], checkpoint: bool = True) -> DataFrame:
     """All brand-grain columns for every key bought or sold."""
     s = summarize_inputs(inputs)
-    rows = B.brand_rows(s.purchases, s.sales, s.prices, s.freight, s.stock)
+    joined = B.with_price_reference(B.brand_profitability(s.purchases, s.sales), s.prices)
+    if checkpoint:
+        # The freight allocation reads the joined rows twice; writing them
+        # once keeps the raw inputs to a single scan each.
+        joined = materialize(joined, "brand_join")
+    rows = B.with_stock_exposure(B.with_freight_allocation(joined, s.freight), s.stock)
     rows = rows.select(
         "*", F.coalesce("PurchaseVendorName", "SalesVendorName", "PriceVendorName", "InvoiceVendorName").alias("VendorName")
     )
@@ -92,4 +99,5 @@ def vendor_tables_from_rows(rows: DataFrame, checkpoint: bool = True) -> VendorT
         rollup=full.select(*rollup_cols),
         scorecard=full.select(*SCORECARD_COLUMNS),
         summary=full.select(*V.SUMMARY_COLUMNS),
+        vendor_bound=bound,
     )

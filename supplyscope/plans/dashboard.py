@@ -135,14 +135,14 @@ def score_leaderboard(summary: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
-def cost_efficiency_matrix(summary: DataFrame) -> DataFrame:
+def cost_efficiency_matrix(summary: DataFrame, max_vendors: int | None = None) -> DataFrame:
     """Each vendor's cost share and adjusted margin, with the two portfolio medians.
 
     The medians split the plane into four quadrants; they are exact medians
     (mean of the two middle values for an even count).
     """
-    cs = exact_quantiles(summary, "CostSharePct", {"MedianCostSharePct": 0.5})
-    am = exact_quantiles(summary, "AdjustedMarginPct", {"MedianAdjustedMarginPct": 0.5})
+    cs = exact_quantiles(summary, "CostSharePct", {"MedianCostSharePct": 0.5}, max_rows=max_vendors)
+    am = exact_quantiles(summary, "AdjustedMarginPct", {"MedianAdjustedMarginPct": 0.5}, max_rows=max_vendors)
     medians = cs.crossJoin(am)
     return summary.crossJoin(F.broadcast(medians)).select(
         "VendorNumber", "CostSharePct", "AdjustedMarginPct", "Revenue", "PerformanceTier",
@@ -209,7 +209,9 @@ def portfolio_overview(summary: DataFrame, k: int = 10) -> DataFrame:
     return panel("profit", "AdjustedProfit").unionByName(panel("risk", "InventoryAtRisk"))
 
 
-def vendor_metric_profile(summary: DataFrame, metrics: tuple[str, ...] = PROFILE_METRICS) -> DataFrame:
+def vendor_metric_profile(
+    summary: DataFrame, metrics: tuple[str, ...] = PROFILE_METRICS, max_vendors: int | None = None
+) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of vendor metrics.
 
     Metrics are stacked into (Metric, value) rows; the moments are one
@@ -224,7 +226,9 @@ def vendor_metric_profile(summary: DataFrame, metrics: tuple[str, ...] = PROFILE
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["Metric"])
+    quartiles = exact_quantiles(
+        long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["Metric"], max_rows=max_vendors
+    )
     out = moments.join(quartiles, "Metric", "left")
     return out.select(
         "Metric",

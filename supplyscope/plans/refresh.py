@@ -33,7 +33,7 @@ PUBLISHED_TABLES: tuple[str, ...] = (
 def vendor_analytics_tables(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The six published tables, each in its publication order."""
     vt = build_vendor_tables(dict(inputs))
-    thresholds = W.inventory_risk_thresholds(vt.rollup)
+    thresholds = W.inventory_risk_thresholds(vt.rollup, max_vendors=vt.vendor_bound)
     watch = W.vendor_watchlist(vt.summary, thresholds)
     return {
         "vendor_brand_performance": B.published_brand_order(B.vendor_brand_performance(vt.rows)),

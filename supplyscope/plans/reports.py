@@ -149,7 +149,7 @@ def category_contribution(category_summary: DataFrame) -> DataFrame:
     ).drop("_ap")
 
 
-def three_way_ranking(summary: DataFrame, k: int = 15) -> DataFrame:
+def three_way_ranking(summary: DataFrame, k: int = 15, max_vendors: int | None = None) -> DataFrame:
     """Dense ranks by adjusted profit, revenue and margin; the first ``k`` by profit rank.
 
     Each rank is computed from distinct-value positions, spread over the
@@ -162,7 +162,7 @@ def three_way_ranking(summary: DataFrame, k: int = 15) -> DataFrame:
         F.col("AdjustedMarginPct").cast("double").alias("_m"),
     )
     for col, name in (("_p", "profit_rank"), ("_r", "revenue_rank"), ("_m", "margin_rank")):
-        pos = value_positions(ranked, col).select(col, dense_rank_desc().alias(name))
+        pos = value_positions(ranked, col, max_rows=max_vendors).select(col, dense_rank_desc().alias(name))
         ranked = ranked.join(pos, col, "left")
     top = ranked.orderBy(
         F.asc_nulls_last("profit_rank"), F.asc_nulls_last("revenue_rank"), _vendor_last()
