@@ -90,6 +90,13 @@ def refresh_vendor_tables(
     return publish_tables(spark, vendor_analytics_tables(inputs), out_dir, database)
 
 
+def read_published(spark: SparkSession, name: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
+    """A published table for reporting: the catalog table, or its Parquet data under ``out_dir``."""
+    if out_dir is None:
+        return spark.table(_qualified(name, database))
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/tables/{name}")
+
+
 def table_name_for(file_name: str) -> str:
     """Catalog name for a CSV file: stem, lower-cased, spaces as ``_``."""
     stem = re.sub(r"\.csv$", "", file_name, flags=re.IGNORECASE)

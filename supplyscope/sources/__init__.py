@@ -5,6 +5,7 @@ from supplyscope.sources.inputs import (
     INPUT_TABLES,
     ORDER_COLUMN,
     MissingColumnsError,
+    first_available_input,
     input_path,
     read_input,
     read_inputs,
@@ -17,6 +18,7 @@ __all__ = [
     "INPUT_TABLES",
     "MissingColumnsError",
     "ORDER_COLUMN",
+    "first_available_input",
     "input_path",
     "read_input",
     "read_inputs",

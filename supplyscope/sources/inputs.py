@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,3 +202,26 @@ def read_text_csv(
             ).alias("_position")
         )
     return df.select(*cols)
+
+
+def first_available_input(
+    spark: SparkSession,
+    table: str,
+    data_dirs: Iterable[str],
+    fmt: str = "parquet",
+    keep_order: bool = False,
+) -> DataFrame:
+    """Read ``table`` from the first of ``data_dirs`` that holds it.
+
+    Locations are tried in order (for instance the full extract, then a
+    curated copy, then a sample); an error names every location tried.
+    """
+    tried = []
+    for data_dir in data_dirs:
+        try:
+            return read_input(spark, data_dir, table, fmt, keep_order)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            tried.append(input_path(data_dir, table, fmt))
+    raise FileNotFoundError(f"{table}: not found in {', '.join(tried) or 'no location'}")

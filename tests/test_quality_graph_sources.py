@@ -131,3 +131,12 @@ def test_publish_then_reload_round_trip(spark, small_dir, scratch):
     }
     assert spark.table("vendor_tier_summary_copy").count() == 4
     assert table_name_for("Vendor Watch List.CSV") == "vendor_watch_list"
+
+
+def test_first_available_location_is_used(spark, small_dir, scratch):
+    from supplyscope.sources.inputs import first_available_input
+
+    df = first_available_input(spark, "vendor_invoices", [os.path.join(scratch, "missing"), small_dir])
+    assert df.count() == spark.read.parquet(f"{small_dir}/vendor_invoices.parquet").count()
+    with pytest.raises(FileNotFoundError):
+        first_available_input(spark, "vendor_invoices", [os.path.join(scratch, "missing")])
