@@ -190,8 +190,9 @@ def exact_quantiles(
         .withColumn("hi", F.ceil("h").cast("bigint"))
     )
     # Each target position falls in exactly one tie group: below < k <= below + cnt.
+    # Targets are groups x probabilities rows, so they are broadcast.
     p = pos.alias("p")
-    t = targets.alias("t")
+    t = F.broadcast(targets).alias("t")
     cond_by = [F.col(f"t.{c}").eqNullSafe(F.col(f"p.{c}")) for c in by]
 
     def at(position: str) -> Column:

@@ -169,7 +169,7 @@ SELECT s.PerformanceTier,
        COUNT(*) AS vendors,
        SUM(s.Revenue) AS revenue,
        SUM(s.AdjustedProfit) AS adjusted_profit,
-       SUM(CASE WHEN w.VendorNumber IS NOT NULL THEN 1 ELSE 0 END) AS on_watchlist
+       SUM(CASE WHEN w.RiskScore IS NOT NULL THEN 1 ELSE 0 END) AS on_watchlist
 FROM vendor_performance_summary s
 LEFT JOIN vendor_watchlist w ON s.VendorNumber <=> w.VendorNumber
 GROUP BY s.PerformanceTier

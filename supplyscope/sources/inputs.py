@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Columns each input must provide, with the type they are cast to. Keys are
 # 64-bit integers; everything else is raw text except store numbers and the
-# sale timestamp.
+# sale time, a local timestamp without zone.
 INPUT_COLUMNS: dict[str, dict[str, str]] = {
     "purchases": {
         "VendorNumber": "bigint",
@@ -76,7 +76,7 @@ INPUT_COLUMNS: dict[str, dict[str, str]] = {
 # Optional columns that some jobs use when present.
 OPTIONAL_COLUMNS: dict[str, dict[str, str]] = {
     "purchases": {"PurchasePrice": "string", "Store": "int"},
-    "store_sales": {"SalesPrice": "string", "Store": "int", "SalesDate": "timestamp"},
+    "store_sales": {"SalesPrice": "string", "Store": "int", "SalesDate": "timestamp_ntz"},
     "purchase_prices": {"Size": "string"},
     "vendor_invoices": {"InvoiceDate": "string", "Quantity": "string", "Approval": "string"},
     "begin_inventory": {"InventoryId": "string", "Store": "int", "City": "string", "Size": "string", "startDate": "string"},
@@ -122,7 +122,7 @@ def _cast_declared(df: DataFrame, table: str) -> DataFrame:
             out.append(F.col(name))
         elif target in ("bigint", "int") and types[name] == "string":
             out.append(F.col(name).try_cast("decimal(38,0)").try_cast(target).alias(name))
-        elif target == "timestamp" and types[name] == "string":
+        elif target in ("timestamp", "timestamp_ntz") and types[name] == "string":
             out.append(F.col(name).try_cast(target).alias(name))
         else:
             out.append(F.col(name).cast(target).alias(name))
