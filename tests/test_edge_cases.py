@@ -12,7 +12,8 @@ from supplyscope.plans.analytics import build_vendor_tables
 
 
 def test_stock_matches_price_description_and_repeats_per_vendor(spark):
-    # Brand 10 is priced under vendors 1 and 2; brand 11's price spelling differs from stock.
+    # Made up for the test: brand 10 is priced under vendors 1 and 2; brand 11's price spelling
+    # differs from the stock spelling.
     inputs = make_inputs(
         spark,
         purchases=[
@@ -98,7 +99,7 @@ def test_average_percentile_rank_with_ties(spark):
 
 
 def test_watchlist_breaks_ties_by_vendor_number(spark):
-    # Thirty vendors with identical figures: the 25 smallest numbers are kept.
+    # Made up for the test: thirty vendors with identical figures; the 25 smallest numbers are kept.
     summary = spark.createDataFrame(
         [(v, -1.0, 50.0, 0.5, "Critical") for v in range(100, 130)],
         "VendorNumber long, AdjustedProfit double, InventoryAtRisk double, SellThroughRate double, PerformanceTier string",

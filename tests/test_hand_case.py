@@ -9,7 +9,7 @@ from supplyscope.operators import watchlist as W
 from supplyscope.plans import dashboard as D
 from supplyscope.plans.analytics import build_vendor_tables
 
-# Made-up purchase, sales, price, invoice and stock rows for three vendors.
+# Purchase, sales, price, invoice and stock rows for three vendors, made up for the test.
 PURCHASES = [
     (1, " Acme ", 10, "Gin", "1", "100", "2024-01-01", "2024-01-05", "10", "100"),
     (1, "Acme Ltd", 10, "Gin", "1", "101", "2024-01-10", "2024-01-08", "10", "100"),

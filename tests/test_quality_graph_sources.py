@@ -12,6 +12,7 @@ from supplyscope.sources.inputs import MissingColumnsError, read_input, read_tex
 
 
 def test_quality_report_counts_blanks_and_bad_values(spark):
+    # Made up for the test: blanks, bad numbers and bad dates in three purchase lines.
     inputs = make_inputs(
         spark,
         purchases=[
@@ -71,7 +72,7 @@ def union_find_groups(pairs):
 
 
 def test_vendor_groups_match_union_find(spark):
-    # A chain 1-2-3-4 through brands, a pair 7-9, a loner 5, and null keys ignored.
+    # Made up for the test: a chain 1-2-3-4 through brands, a pair 7-9, a loner 5, and a null vendor.
     pairs = [(1, 100), (2, 100), (2, 101), (3, 101), (3, 102), (4, 102), (9, 200), (7, 200), (5, 300)]
     rows = [(v, "n", b, "d", "1", "1", "1", "750") for v, b in pairs] + [(None, "n", 100, "d", "1", "1", "1", "750")]
     prices = make_input(spark, "purchase_prices", rows)
@@ -82,7 +83,7 @@ def test_vendor_groups_match_union_find(spark):
 def test_csv_reader_binds_by_name_and_reads_missing_tokens(spark, scratch):
     path = os.path.join(scratch, "vendor_invoices.csv")
     with open(path, "w") as f:
-        # Reordered and extra columns, a missing-value token and a doubled quote.
+        # Made up for the test: reordered and extra columns, a missing-value token and a doubled quote.
         f.write('Extra,PONumber,VendorName,VendorNumber,Dollars,Freight\n')
         f.write('z,7,"Acme ""Estate"", Inc",12,NA,1.5\n')
     df = read_input(spark, scratch, "vendor_invoices", fmt="csv")
