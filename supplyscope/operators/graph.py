@@ -4,8 +4,9 @@ Vendors and brands form a bipartite graph with an edge for every price-list
 entry. Connected groups are found by min-label propagation: every vendor
 starts with its own number as label; each round a brand takes the smallest
 label among its vendors and each vendor the smallest label among its brands
-(and its own). When no label changes, every vendor holds the smallest
-vendor number of its group.
+(and its own), then also the label of the vendor its label names
+(pointer jumping, so long chains shorten quickly). When no label changes,
+every vendor holds the smallest vendor number of its group.
 
 Each round is two joins and two aggregations over the edge list with
 map-side partial minimums, so a brand listed by many vendors stays one row
@@ -45,10 +46,21 @@ def connected_vendor_groups(prices: DataFrame, max_rounds: int = MAX_ROUNDS) ->
             edges.join(labels, "VendorNumber").groupBy("Brand").agg(F.min("label").alias("blabel"))
         )
         offered = edges.join(brand_labels, "Brand").groupBy("VendorNumber").agg(F.min("blabel").alias("offer"))
-        updated = labels.join(offered, "VendorNumber", "left").select(
+        hooked = materialize(
+            labels.join(offered, "VendorNumber", "left").select(
+                "VendorNumber",
+                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+                (F.col("offer") < F.col("label")).alias("_changed"),
+            ),
+            "vendor_labels",
+        )
+        # Shortcut: a vendor also takes the label of the vendor its label
+        # names, which halves label chains each round.
+        target = hooked.select(F.col("VendorNumber").alias("_target"), F.col("label").alias("_jump"))
+        updated = hooked.join(target, hooked.label == target._target, "left").select(
             "VendorNumber",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
+            F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+            (F.col("_changed") | F.coalesce(F.col("_jump") < F.col("label"), F.lit(False))).alias("_changed"),
         )
         updated = materialize(updated, "vendor_labels")
         changed = updated.where(F.col("_changed")).limit(1).count()

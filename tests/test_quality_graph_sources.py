@@ -141,3 +141,15 @@ def test_first_available_location_is_used(spark, small_dir, scratch):
     assert df.count() == spark.read.parquet(f"{small_dir}/vendor_invoices.parquet").count()
     with pytest.raises(FileNotFoundError):
         first_available_input(spark, "vendor_invoices", [os.path.join(scratch, "missing")])
+
+
+def test_vendor_groups_on_a_long_chain(spark):
+    # Made up for the test: vendors 1..40 linked in a chain through shared brands, in scrambled order.
+    import random
+
+    order = list(range(1, 41))
+    random.Random(5).shuffle(order)
+    pairs = [(order[i], 1000 + i) for i in range(40)] + [(order[i + 1], 1000 + i) for i in range(39)]
+    rows = [(v, "n", b, "d", "1", "1", "1", "750") for v, b in pairs]
+    got = {r.VendorNumber: (r.GroupId, r.GroupSize) for r in connected_vendor_groups(make_input(spark, "purchase_prices", rows)).collect()}
+    assert got == {v: (1, 40) for v in range(1, 41)}
