@@ -64,7 +64,8 @@ def publish_tables(
 
     CSV goes to ``<out_dir>/csv/<name>`` and catalog data to
     ``<out_dir>/tables/<name>``; both replace what was there. The returned
-    counts are read back from the written catalog tables.
+    counts are read back from the written files (by path, so a temporary
+    view of the same name cannot stand in for the table).
     """
     out_dir = out_dir.rstrip("/")
     counts = []
@@ -73,8 +74,10 @@ def publish_tables(
         df.write.mode("overwrite").format("parquet").option("path", f"{out_dir}/tables/{name}").saveAsTable(
             _qualified(name, database)
         )
+        spark.catalog.refreshTable(_qualified(name, database))
         counts.append(
-            spark.table(_qualified(name, database)).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+            spark.read.parquet(f"{out_dir}/tables/{name}")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
         )
     out = counts[0]
@@ -93,7 +96,7 @@ def refresh_vendor_tables(
 def read_published(spark: SparkSession, name: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
     """A published table for reporting: the catalog table, or its Parquet data under ``out_dir``."""
     if out_dir is None:
-        return spark.table(_qualified(name, database))
+        return spark.table(_qualified(name, database or "default"))
     return spark.read.parquet(f"{out_dir.rstrip('/')}/tables/{name}")
 
 
@@ -142,10 +145,11 @@ def load_csv_folder(
         df.write.mode("overwrite").format("parquet").option("path", f"{table_root}/{name}").saveAsTable(
             _qualified(name, database)
         )
+        spark.catalog.refreshTable(_qualified(name, database))
         results.append(
-            spark.table(_qualified(name, database)).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("bigint").alias("column_count")
-            )
+            spark.read.parquet(f"{table_root}/{name}")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+            .select(F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("bigint").alias("column_count"))
         )
     if not results:
         return spark.createDataFrame([], "table_name string, row_count bigint, column_count bigint")

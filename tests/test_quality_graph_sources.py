@@ -153,3 +153,13 @@ def test_vendor_groups_on_a_long_chain(spark):
     rows = [(v, "n", b, "d", "1", "1", "1", "750") for v, b in pairs]
     got = {r.VendorNumber: (r.GroupId, r.GroupSize) for r in connected_vendor_groups(make_input(spark, "purchase_prices", rows)).collect()}
     assert got == {v: (1, 40) for v in range(1, 41)}
+
+
+def test_publish_counts_ignore_views_of_the_same_name(spark, small_dir, scratch):
+    from supplyscope.jobs import raw_inputs
+
+    # A temporary view that shadows a published table name must not change the counts.
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("vendor_tier_summary")
+    counts = {r.table_name: r.row_count for r in refresh_vendor_tables(spark, raw_inputs(spark, small_dir), scratch).collect()}
+    spark.catalog.dropTempView("vendor_tier_summary")
+    assert counts["vendor_tier_summary"] == 4
