@@ -4,9 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import make_input, make_inputs, rows_of
-from supplyscope.operators import brand as B
 from supplyscope.operators import summaries as S
-from supplyscope.operators import vendor as V
 from supplyscope.operators import watchlist as W
 from supplyscope.plans.analytics import build_vendor_tables
 

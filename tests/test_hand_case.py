@@ -1,7 +1,6 @@
 """A tiny invented procurement case worked out by hand, through every output."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import make_inputs
 from supplyscope.operators import rollups as R

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from helpers import make_input, make_inputs, rows_of
+from helpers import make_input, make_inputs
 from supplyscope.operators.graph import connected_vendor_groups
 from supplyscope.operators.quality import raw_input_quality_report, repeated_row_report
 from supplyscope.plans.refresh import load_csv_folder, refresh_vendor_tables, table_name_for
