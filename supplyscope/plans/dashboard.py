@@ -222,19 +222,26 @@ def vendor_metric_profile(
     moments = long.groupBy("Metric").agg(
         F.count("value").alias("count"),
         (F.sum(F.col("value").cast("decimal(30,10)")).cast("double") / F.count("value")).alias("mean"),
-        F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    # Two-pass sample deviation: squared distances to the exact mean, summed
+    # exactly, so the result does not depend on the order rows arrive in.
+    # One row per metric is broadcast back to the values.
+    spread = (
+        long.join(F.broadcast(moments.select("Metric", "mean")), "Metric")
+        .groupBy("Metric")
+        .agg(F.sum(F.pow(F.col("value") - F.col("mean"), 2).cast("decimal(38,10)")).cast("double").alias("_ss"))
+    )
     quartiles = exact_quantiles(
         long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["Metric"], max_rows=max_vendors
     )
-    out = moments.join(quartiles, "Metric", "left")
+    out = moments.join(spread, "Metric", "left").join(quartiles, "Metric", "left")
     return out.select(
         "Metric",
         F.col("count").cast("bigint").alias("count"),
         "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
         "min", "p25", "p50", "p75", "max",
     )
 
