@@ -24,6 +24,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyscope.session import materialize
+
 DEFAULT_RANGES = 64
 SKETCH_ACCURACY = 10_000
 # Up to this many distinct values per group, all of them form one range, so
@@ -76,9 +78,9 @@ def value_positions(
 
     The range bounds come from a one-row-per-group sketch (at most
     ``ranges - 1`` numbers each) that is broadcast to the tasks; ``by`` must
-    therefore name few groups, such as metric names. A broadcast is computed
-    once per query, so every task sees the same bounds even when stages are
-    re-run.
+    therefore name few groups, such as metric names. The values with their
+    ranges are written once to the shared checkpoint folder, so the running
+    counts and the range totals always read the same range assignment.
     """
     by = list(by)
     counts = (
@@ -100,7 +102,10 @@ def value_positions(
         range_index = F.when(F.col("_nd") <= single_range_limit, F.lit(0)).otherwise(cut)
     else:
         range_index = F.lit(0)
-    ranged = ranged.select(*by, value, "cnt", range_index.alias("_range"))
+    # The range of each value is written once: both the running counts and
+    # the per-range totals read the same assignment, whatever the sketch
+    # would give if it were evaluated again.
+    ranged = materialize(ranged.select(*by, value, "cnt", range_index.alias("_range")), "value_ranges")
 
     in_range = Window.partitionBy(*by, "_range").orderBy(value)
     local = ranged.select(
