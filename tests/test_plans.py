@@ -28,6 +28,7 @@ def test_brand_stages_scan_each_input_once_without_single_partition(spark, small
     scans = re.findall(r"FileScan parquet[^\n]*?(\w+)\.parquet", plan)
     assert "purchases" not in scans and "store_sales" not in scans
     assert scans.count("begin_inventory") == 1 and scans.count("end_inventory") == 1
+    assert scans.count("vendor_invoices") == 1
     assert "SinglePartition" not in plan
 
 
@@ -43,3 +44,9 @@ def test_fact_aggregation_hashes_before_the_shuffle(spark, small_dir):
     first_exchange = plan.rfind("Exchange hashpartitioning")
     assert "HashAggregate" in plan[first_exchange:], "partial hash aggregate below the first shuffle"
     assert "SortAggregate" not in plan[first_exchange:], "no sort-based aggregate over raw lines"
+
+
+def test_vendor_freight_is_one_hash_pass(spark, small_dir):
+    plan = executed_plan(jobs.vendor_freight(spark, small_dir))
+    assert re.findall(r"FileScan parquet[^\n]*?(\w+)\.parquet", plan) == ["vendor_invoices"]
+    assert "SortAggregate" not in plan
