@@ -203,28 +203,43 @@ def price_reference(prices: DataFrame) -> DataFrame:
     )
 
 
+def vendor_names(df: DataFrame, vendor_col: str = "VendorNumber") -> DataFrame:
+    """Smallest cleaned VendorName per vendor, computed on distinct spellings.
+
+    The spellings are first reduced by a hash aggregation; the choice among
+    them uses ``min_by``, which the optimizer does not treat as indifferent
+    to repeats, so the reduction is kept and the string comparison only
+    sees distinct spellings, never the raw rows.
+    """
+    spellings = df.select(F.col(vendor_col).alias("VendorNumber"), F.col("VendorName").alias("raw")).distinct()
+    cleaned = spellings.select("VendorNumber", clean_label("raw").alias("name"))
+    return cleaned.groupBy("VendorNumber").agg(F.min_by("name", "name").alias("VendorName"))
+
+
 def vendor_freight(invoices: DataFrame) -> DataFrame:
     """One row per vendor of the supplier invoices.
 
     FreightCost and InvoiceValue sum Freight and Dollars (a repeated invoice
     row counts each time); InvoiceCount counts distinct non-empty order
-    numbers. VendorName is the smallest cleaned spelling: the aggregation
-    keeps the set of distinct raw spellings (a handful per vendor, however
-    many invoices it has) and cleans only those, so one hash-based pass over
-    the invoices gives every column.
+    numbers. Sums and the distinct count are hash aggregations; the name is
+    reduced separately over distinct spellings (a second, two-column read of
+    the invoices) and joined back per vendor. Keeping every step a plain
+    hash aggregation avoids string aggregation buffers, which would sort
+    the invoice rows of each task.
     """
     totals = invoices.groupBy("VendorNumber").agg(
         F.sum(parse_measure("Freight")).alias("FreightCost"),
         F.sum(parse_measure("Dollars")).alias("InvoiceValue"),
         F.count_distinct(F.when(is_present("PONumber"), F.col("PONumber"))).alias("InvoiceCount"),
-        F.collect_set(F.coalesce(F.col("VendorName"), F.lit(""))).alias("_spellings"),
     )
-    return totals.select(
-        "VendorNumber",
-        F.array_min(F.transform("_spellings", lambda x: clean_label(x))).alias("VendorName"),
-        money("FreightCost").alias("FreightCost"),
-        money("InvoiceValue").alias("InvoiceValue"),
-        F.col("InvoiceCount").cast("bigint").alias("InvoiceCount"),
+    names = vendor_names(invoices)
+    joined = totals.join(names, totals.VendorNumber.eqNullSafe(names.VendorNumber), "left")
+    return joined.select(
+        totals.VendorNumber,
+        names.VendorName,
+        money(totals.FreightCost).alias("FreightCost"),
+        money(totals.InvoiceValue).alias("InvoiceValue"),
+        totals.InvoiceCount.cast("bigint").alias("InvoiceCount"),
     )
 
 
