@@ -60,7 +60,9 @@ def _windows(items: DataFrame, counts: DataFrame, size: int) -> DataFrame:
     )
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def find_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, carry: bool = False
+) -> DataFrame:
     """One row per document: doc_id, text, n_words, n_hit, item_ids, hit_words and contaminated.
 
     Words are lower-cased in A-Z and split at ASCII characters other than
@@ -69,7 +71,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     occurrence of a window. ``hit_words`` has the places of these words and
     ``item_ids`` the sorted ids, as text, of items that occur. Null and empty
     texts hold no words, items without words never occur, items with a null id
-    hit words but are not listed. Other columns are ignored.
+    hit words but are not listed. Other columns are ignored, or kept in the
+    struct ``row`` with ``carry``.
     """
     pieces = F.transform(_pieces("item_text"), ascii_lower)
     items = (
@@ -78,7 +81,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
         .where(F.size("item_words") > 0)
         .distinct()
     )
-    rows = keyed(docs)
+    rows = keyed(docs, carry)
     spoken = items.select(F.explode("item_words").alias("word")).distinct()
     counts = (
         rows.select(F.explode(_pieces("text")).alias("piece"))
@@ -120,6 +123,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     return found.select(
         "doc_id",
         "text",
+        *(["row"] if carry else []),
         (F.size("pieces") - blank - blank_end).cast("long").alias("n_words"),
         F.transform(F.array_sort(F.array_distinct(F.flatten(spans))), lambda p: p - blank).alias("hit_words"),
         F.array_sort(F.array_distinct(F.filter("found.item_id", lambda i: i.isNotNull()))).alias("item_ids"),

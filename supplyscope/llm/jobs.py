@@ -17,6 +17,8 @@ from supplyscope.llm import (
     toxicity,
     warc_store,
 )
+from supplyscope.llm.near_duplicates import near_duplicate_groups
+from supplyscope.llm.repeated_bytes import remove_repeated_bytes
 from supplyscope.llm.rows import share_package
 from supplyscope.session import work_folder
 
@@ -67,10 +69,15 @@ def _with_prediction(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def learns_toxicity() -> Column:
+    """The condition on doc_id under which a label may train the toxicity classifier."""
+    return ~_held_out(5, 0)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity with a classifier trained on four fifths of the labelled ids."""
     docs, held_out = _read(spark, data_dir, "documents"), _held_out(5, 0)
-    model = toxicity.train(docs, _read(spark, data_dir, "labels"), ~held_out)
+    model = toxicity.train(docs, _read(spark, data_dir, "labels"), learns_toxicity())
     return _with_prediction(toxicity.score(docs, model), held_out)
 
 
@@ -97,3 +104,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles agree to 85 percent or more."""
+    groups = near_duplicate_groups(_read(spark, data_dir, "documents"), shingle_words=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 100-byte string that occurs earlier and report what is left of each document."""
+    kept = remove_repeated_bytes(_read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

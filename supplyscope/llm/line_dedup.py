@@ -34,16 +34,17 @@ def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([keep(b, p) for b, p in zip(text, dropped)], dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, carry: bool = False) -> DataFrame:
     """One row per input row: doc_id, text, n_lines, n_dropped and kept_text.
 
     A key of at least ``min_chars`` code points found in two or more documents
     stays only in the document with the smallest id; every line with that key
     goes elsewhere. A null or empty text is one empty line. Rows that share an
     id are one document. Null ids count as one document that comes last. Other
-    columns of ``docs`` are ignored; an empty table gives no rows.
+    columns of ``docs`` are ignored, or kept in the struct ``row`` with
+    ``carry``; an empty table gives no rows.
     """
-    rows = keyed(docs)
+    rows = keyed(docs, carry)
     order: Column = F.coalesce("doc_id", F.lit(_LAST))
     lines = rows.select("doc_id", "text_hash", order.alias("owner"), F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
     key = ascii_lower(F.btrim("line", F.lit(BLANKS)))
@@ -69,6 +70,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> Data
     return joined.select(
         "doc_id",
         "text",
+        *(["row"] if carry else []),
         F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"),
         F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),
         F.coalesce(_without_lines(touched, "dropped"), "text").alias("kept_text"),

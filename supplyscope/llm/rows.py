@@ -36,12 +36,19 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
-def keyed(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The key, the text (null as empty) and the text's hash, under names that can't clash."""
-    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    return docs.select(F.col(key).cast("long").alias("doc_id"), body.alias("text")).withColumn(
-        "text_hash", F.xxhash64("text")
-    )
+def keyed(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """Only the id, the text (null as empty) and the text's hash, so that other columns can't clash.
+
+    ``carry`` keeps all other input columns in the struct ``row``.
+    """
+    body = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    rest = [F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")] if carry else []
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), body, *rest).withColumn("text_hash", F.xxhash64("text"))
+
+
+def restored(rows: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+    """The columns that ``keyed`` carried, in their order, with the text taken from column ``text``."""
+    return rows.select(*(F.col(text).alias("text") if c == "text" else F.col(f"row.`{c}`") for c in columns))
 
 
 def attach(rows: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:

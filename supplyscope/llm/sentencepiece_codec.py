@@ -230,7 +230,7 @@ def _ship(docs: DataFrame, model_path: str) -> str:
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """Token ids per document: doc_id and ids (array of int).
+    """Token ids per document: doc_id, n_tokens, ids, and whether decoding them gives the text back.
 
     Null and empty texts have no ids; repeated rows are encoded each; other
     columns are ignored. The model file travels to the executors with the job.
@@ -240,11 +240,16 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for part in slices(batches):
-            ids, bounds = codec.encode(part.column("text").to_pylist())
+            texts = part.column("text").to_pylist()
+            ids, bounds = codec.encode(texts)
+            same = [codec.decode(ids[a:b]) == t for t, a, b in zip(texts, bounds[:-1].tolist(), bounds[1:].tolist())]
             arrays = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), arrays], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(bounds)), arrays, pa.array(same)],
+                ["doc_id", "n_tokens", "ids", "round_trip"],
+            )
 
-    return keyed(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return keyed(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, round_trip boolean")
 
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:

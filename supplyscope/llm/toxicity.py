@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from supplyscope.llm.hashing import SpanHashes, ascii_lower_bytes
 from supplyscope.llm.rows import flat_bytes, keyed, slices
@@ -138,16 +139,15 @@ def train(docs: DataFrame, labels: DataFrame, may_train: Column, rows: int = TRA
 
 
 def score(docs: DataFrame, model: LinearModel) -> DataFrame:
-    """``docs`` reduced to doc_id and score (0 to 1, higher: likelier toxic), one row per input row.
+    """``docs`` with the column score (0 to 1, higher: likelier toxic), which replaces one of that name.
 
     Null and empty texts have no n-grams and get the score of the constant alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(shared.value.score(part.column("text")))], ["doc_id", "score"]
-            )
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [shared.value.score(part.column("text")) for part in slices(iter([batch]))]
+        return pa.array(np.concatenate(parts) if parts else np.empty(0))
 
-    return keyed(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return docs.withColumn("score", F.arrow_udf(run, DoubleType())(F.col("text").cast("string")))
