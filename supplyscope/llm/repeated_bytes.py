@@ -31,7 +31,7 @@ from supplyscope.session import materialize
 #: Bytes of a string that counts as repeated, and of the grams that stand for it.
 LENGTH, GRAM = 100, 24
 #: Bytes of regions refined at once.
-REGION_BYTES = 4 << 20
+REGION_BYTES = 1 << 20
 
 _LAST = (1 << 63) - 1
 _POSITION = np.uint64((1 << 30) - 1)

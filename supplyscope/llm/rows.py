@@ -22,7 +22,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\x0c\r"
 
 #: Text handled at once inside a task, in bytes; longer documents form a slice of their own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def ascii_lower(text: Column) -> Column:
