@@ -172,7 +172,7 @@ def train(docs: DataFrame, labels: DataFrame, may_train: Column, rows: int = TRA
     found = found.sort_by("doc_id")
     lines = found.column("lines").to_numpy()
     raw = np.frombuffer(b"".join(found.column("features").to_pylist()), np.float32)
-    table = raw.reshape(int(lines.sum()), -1) if len(raw) else np.zeros((0, 1), np.float32)
+    table = raw.reshape(-1, line_features(pa.array([""]))[0].shape[1])
     return fit(table, np.concatenate(([0], np.cumsum(lines))), found.column("label").to_numpy().astype(np.float64))
 
 
