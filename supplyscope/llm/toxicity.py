@@ -23,12 +23,12 @@ from supplyscope.llm.hashing import SpanHashes, ascii_lower_bytes
 from supplyscope.llm.rows import flat_bytes, keyed, slices
 
 #: Bytes in an n-gram, and the binary logarithm of the number of features.
-N_GRAM, TABLE_BITS = 5, 20
+N_GRAM, TABLE_BITS = 6, 20
 #: Labelled texts used for training at most; those with the smallest hashes of their ids.
 TRAIN_ROWS = 6000
 #: Standard errors by which a feature's rate must differ between the classes.
 MIN_DIFFERENCE = 3.0
-_STEPS, _RATE, _SHRINK = 150, 0.05, 1e-5
+_STEPS, _RATE, _SHRINK = 150, 0.05, 1e-3
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[list(b"\t\n\x0b\x0c\r.,;:!?\"'()-")] = 32
