@@ -1,35 +1 @@
-"""Column expressions shared by the operators."""
-
-from supplyscope.functions.cleaning import (
-    clean_label,
-    is_present,
-    lead_days,
-    parse_measure,
-    parse_timestamp,
-    strip_space,
-)
-from supplyscope.functions.metrics import (
-    as_double,
-    clip_at_zero,
-    guarded_ratio,
-    money,
-    round_half_away,
-    round_half_even,
-    tier_from_score_numerator,
-)
-
-__all__ = [
-    "as_double",
-    "clean_label",
-    "clip_at_zero",
-    "guarded_ratio",
-    "is_present",
-    "lead_days",
-    "money",
-    "parse_measure",
-    "parse_timestamp",
-    "round_half_away",
-    "round_half_even",
-    "strip_space",
-    "tier_from_score_numerator",
-]
+"""Column expressions: cleaning of raw text and metric formulas."""

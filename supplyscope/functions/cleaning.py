@@ -21,8 +21,11 @@ STRIP_PATTERN = rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 # Accepted date forms: ISO day, optionally followed by a time of day.
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
-# Measures are parsed as exact decimals; sums widen to decimal(38, 4).
-MEASURE_TYPE = "decimal(18,4)"
+# Measures are parsed as exact decimals of up to 20 whole and 8 further
+# digits; their sums have room for ten more digits, and only results are rounded.
+MEASURE_TYPE = "decimal(28,8)"
+# Strings that are numbers, whatever their size.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 UNKNOWN_LABEL = "Unknown"
 UNCLASSIFIED_LABEL = "Unclassified"
@@ -47,9 +50,13 @@ def parse_measure(c: Column | str) -> Column:
     """Exact decimal value of a measure string, 0 when missing or unparseable.
 
     ``1e3`` reads as 1000; ``x``, ``NaN``, ``1,200``, ``12d`` and the empty
-    string read as 0. Negative values (returns) are kept.
+    string read as 0. Negative values (returns) are kept. A number too large
+    for :data:`MEASURE_TYPE` stops the job rather than count as 0.
     """
-    return F.coalesce(_col(c).try_cast(MEASURE_TYPE), F.lit(0).cast(MEASURE_TYPE))
+    c = _col(c)
+    too_large = F.raise_error(F.concat(F.lit("measure out of range: "), c)).cast(MEASURE_TYPE)
+    fallback = F.when(c.rlike(NUMBER_PATTERN), too_large).otherwise(F.lit(0).cast(MEASURE_TYPE))
+    return F.coalesce(c.try_cast(MEASURE_TYPE), fallback)
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -161,7 +161,7 @@ def vendor_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 riskiest vendors with risk score and reason."""
     vt = _vendor_tables(spark, data_dir)
-    thresholds = W.inventory_risk_thresholds(vt.rollup, max_vendors=vt.vendor_bound)
+    thresholds = W.inventory_risk_thresholds(vt.rollup)
     return W.vendor_watchlist(vt.summary, thresholds).select(
         "VendorNumber", "RiskScore", "WatchlistReason", "InventoryAtRisk", "AdjustedProfit", "PerformanceTier"
     )
@@ -194,7 +194,7 @@ def vendor_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact p75 and p90 of vendor inventory at risk."""
     vt = _vendor_tables(spark, data_dir)
-    return W.inventory_risk_thresholds(vt.rollup, max_vendors=vt.vendor_bound)
+    return W.inventory_risk_thresholds(vt.rollup)
 
 
 # ---------------------------------------------------------------- reports
@@ -239,7 +239,7 @@ def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_way_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ranks by adjusted profit, revenue and margin; the top 15 by profit rank."""
     vt = _vendor_tables(spark, data_dir)
-    return Q.three_way_ranking(vt.summary, max_vendors=vt.vendor_bound)
+    return Q.three_way_ranking(vt.summary)
 
 
 # ---------------------------------------------------------------- dashboard and figures
@@ -284,7 +284,7 @@ def score_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_efficiency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor cost share and adjusted margin against the two portfolio medians."""
     vt = _vendor_tables(spark, data_dir)
-    return D.cost_efficiency_matrix(vt.summary, max_vendors=vt.vendor_bound)
+    return D.cost_efficiency_matrix(vt.summary)
 
 
 def mismatch_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of six vendor metrics across all vendors."""
     vt = _vendor_tables(spark, data_dir)
-    return D.vendor_metric_profile(vt.summary, max_vendors=vt.vendor_bound)
+    return D.vendor_metric_profile(vt.summary)
 
 
 def top_ten_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,8 +333,8 @@ def working_capital_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the six published tables into a new folder; their row counts."""
-    out_dir = work_folder(spark, "published")
+    """Full refresh of the six published tables, kept in the warehouse; their row counts."""
+    out_dir = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/supplyscope_published"
     return P.refresh_vendor_tables(spark, raw_inputs(spark, data_dir), out_dir)
 
 

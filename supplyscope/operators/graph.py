@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from supplyscope.session import materialize
 
-MAX_ROUNDS = 100
-
 
 def vendor_brand_edges(prices: DataFrame) -> DataFrame:
     """Distinct (VendorNumber, Brand) pairs with both present."""
@@ -34,14 +32,14 @@ def vendor_brand_edges(prices: DataFrame) -> DataFrame:
     )
 
 
-def connected_vendor_groups(prices: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_vendor_groups(prices: DataFrame) -> DataFrame:
     """One row per vendor: GroupId (smallest vendor in its group) and GroupSize."""
     edges = materialize(vendor_brand_edges(prices), "vendor_brand_edges")
     labels = materialize(
         edges.select("VendorNumber").distinct().select("VendorNumber", F.col("VendorNumber").alias("label")),
         "vendor_labels",
     )
-    for _ in range(max_rounds):
+    while True:
         brand_labels = (
             edges.join(labels, "VendorNumber").groupBy("Brand").agg(F.min("label").alias("blabel"))
         )
@@ -67,8 +65,6 @@ def connected_vendor_groups(prices: DataFrame, max_rounds: int = MAX_ROUNDS) ->
         labels = updated.select("VendorNumber", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"vendor groups did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("GroupSize"))
     return labels.join(sizes, "label").select(
         "VendorNumber",

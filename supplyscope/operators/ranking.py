@@ -6,9 +6,8 @@ the same exact answers with work spread over the cluster:
 1. count each distinct value (a hash aggregation; a value held by many rows
    is one row here, so hot values cost nothing extra);
 2. cut the distinct values into ordered ranges at approximate quantile
-   bounds (a bounded sketch of at most ``ranges - 1`` numbers per group,
-   broadcast to the tasks; small inputs, checked by their distinct count,
-   stay in one range);
+   bounds (a sketch of at most ``ranges - 1`` numbers per group, broadcast to
+   the tasks);
 3. take running counts inside each range with a window partitioned by range;
 4. add the total of all earlier ranges, from a window over one row per range.
 
@@ -28,32 +27,13 @@ from supplyscope.session import materialize
 
 DEFAULT_RANGES = 64
 SKETCH_ACCURACY = 10_000
-# Up to this many distinct values per group, all of them form one range, so
-# the running counts take one window task per group; above it the values are
-# cut at the sketch bounds.
-SINGLE_RANGE_LIMIT = 200_000
 
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
         return max(1, int(ranges))
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_RANGES))
-    return max(1, min(int(conf), 4096))
-
-
-def _positions_in_one_window(counts: DataFrame, value: str, by: list[str]) -> DataFrame:
-    """Positions from one window per group, for inputs proven small."""
-    ordered = Window.partitionBy(*by).orderBy(value)
-    whole = Window.partitionBy(*by)
-    return counts.select(
-        *by,
-        value,
-        F.col("cnt").cast("bigint").alias("cnt"),
-        (F.sum("cnt").over(ordered) - F.col("cnt")).cast("bigint").alias("below"),
-        (F.row_number().over(ordered) - 1).cast("bigint").alias("distinct_below"),
-        F.sum("cnt").over(whole).cast("bigint").alias("n"),
-        F.count(F.lit(1)).over(whole).cast("bigint").alias("n_distinct"),
-    )
+    return max(1, int(conf))
 
 
 def value_positions(
@@ -61,8 +41,6 @@ def value_positions(
     value: str,
     by: Sequence[str] = (),
     ranges: int | None = None,
-    single_range_limit: int = SINGLE_RANGE_LIMIT,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Distinct values of ``value`` (per ``by`` group) with their positions.
 
@@ -71,11 +49,6 @@ def value_positions(
     values), ``n`` (rows in the group) and ``n_distinct``. Null values are
     left out.
 
-    ``max_rows`` is an upper bound on the rows of ``df`` known to the caller
-    (for instance the counted size of a written table). When it is within
-    ``single_range_limit`` each group is ordered in one window task, which
-    that bound keeps small; otherwise the ranges below are used.
-
     The range bounds come from a one-row-per-group sketch (at most
     ``ranges - 1`` numbers each) that is broadcast to the tasks; ``by`` must
     therefore name few groups, such as metric names. The values with their
@@ -88,20 +61,11 @@ def value_positions(
         .groupBy(*by, value)
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    if max_rows is not None and max_rows <= single_range_limit:
-        return _positions_in_one_window(counts, value, by)
     k = _range_count(df, ranges)
-    sketch_aggs = [F.count(F.lit(1)).alias("_nd")]
-    if k > 1:
-        probs = [i / k for i in range(1, k)]
-        sketch_aggs.append(F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_bounds"))
-    sketch = counts.groupBy(*by).agg(*sketch_aggs)
+    probs = [i / k for i in range(1, k)] or [0.5]
+    sketch = counts.groupBy(*by).agg(F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_bounds"))
     ranged = counts.join(F.broadcast(sketch), by) if by else counts.crossJoin(F.broadcast(sketch))
-    if k > 1:
-        cut = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))
-        range_index = F.when(F.col("_nd") <= single_range_limit, F.lit(0)).otherwise(cut)
-    else:
-        range_index = F.lit(0)
+    range_index = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))
     # The range of each value is written once: both the running counts and
     # the per-range totals read the same assignment, whatever the sketch
     # would give if it were evaluated again.
@@ -168,7 +132,6 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     ranges: int | None = None,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` (per ``by`` group).
 
@@ -179,7 +142,7 @@ def exact_quantiles(
     result always has exactly one row.
     """
     by = list(by)
-    pos = value_positions(df, value, by, ranges, max_rows=max_rows)
+    pos = value_positions(df, value, by, ranges)
     groups = pos.select(*by, "n").distinct()
     wanted = F.array(
         *[F.struct(F.lit(name).alias("name"), F.lit(float(q)).alias("q")) for name, q in probabilities.items()]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyscope.functions.cleaning import UNCLASSIFIED_LABEL, clean_label, is_present, parse_measure
+from supplyscope.functions.cleaning import MEASURE_TYPE, UNCLASSIFIED_LABEL, clean_label, is_present, parse_measure
 from supplyscope.functions.metrics import as_double, money
 from supplyscope.operators.summaries import KEY, purchase_lines
 
@@ -26,7 +26,7 @@ def invoice_purchase_reconciliation(
     when it has no purchase line, ``match`` when the two values differ by at
     most ``tolerance``, else ``mismatch``.
     """
-    zero = F.lit(0).cast("decimal(18,4)")
+    zero = F.lit(0).cast(MEASURE_TYPE)
     lines = purchases.where(is_present("PONumber")).select(
         "VendorNumber", "PONumber",
         parse_measure("Dollars").alias("line"), zero.alias("inv"), zero.alias("freight"),
@@ -122,17 +122,18 @@ def unmatched_stock_descriptions(
 def vendor_lead_time_profile(purchases: DataFrame) -> DataFrame:
     """Per vendor: valid and invalid lead-time lines and the lead-day distribution.
 
-    The median is Spark's exact ``percentile`` with linear interpolation. Its
-    buffer holds one count per distinct lead-day value, a few hundred at
-    most, so a vendor with a large share of the lines does not enlarge it.
+    Lines are first counted per vendor and lead days, a plain hash aggregation
+    that leaves a few hundred rows per vendor. The median is Spark's exact
+    ``percentile`` with linear interpolation, weighted by those counts.
     """
-    lines = purchase_lines(purchases)
-    agg = lines.groupBy("VendorNumber").agg(
-        F.count("LeadDays").alias("ValidLines"),
-        F.count_if(F.col("LeadDays").isNull()).alias("InvalidLines"),
-        F.sum("LeadDays").alias("_sum"),
+    counted = purchase_lines(purchases).groupBy("VendorNumber", "LeadDays").agg(F.count(F.lit(1)).alias("_lines"))
+    valid = F.col("LeadDays").isNotNull()
+    agg = counted.groupBy("VendorNumber").agg(
+        F.sum(F.when(valid, F.col("_lines")).otherwise(0)).alias("ValidLines"),
+        F.sum(F.when(valid, 0).otherwise(F.col("_lines"))).alias("InvalidLines"),
+        F.sum(F.col("LeadDays") * F.col("_lines")).alias("_sum"),
         F.min("LeadDays").alias("MinLeadDays"),
-        F.percentile(F.col("LeadDays"), 0.5).alias("MedianLeadDays"),
+        F.percentile(F.col("LeadDays"), 0.5, F.col("_lines")).alias("MedianLeadDays"),
         F.max("LeadDays").alias("MaxLeadDays"),
     )
     return agg.select(

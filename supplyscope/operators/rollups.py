@@ -8,22 +8,6 @@ from pyspark.sql import functions as F
 from supplyscope.functions.metrics import TIER_ORDER, as_double, guarded_ratio, money
 from supplyscope.operators.vendor import exact_sum
 
-VENDOR_CATEGORY_COLUMNS: tuple[str, ...] = (
-    "VendorNumber", "Classification", "VendorName", "BrandCount", "PurchaseCost", "Revenue",
-    "GrossProfit", "AdjustedProfit", "InventoryAtRisk", "EndingInventoryUnits",
-    "AvgLeadDaysWeightedSum", "AvgLeadDaysWeight", "GrossMarginPct", "AdjustedMarginPct", "AvgLeadDays",
-)
-
-CATEGORY_COLUMNS: tuple[str, ...] = (
-    "Classification", "VendorCount", "BrandCount", "PurchaseCost", "Revenue", "GrossProfit",
-    "AdjustedProfit", "InventoryAtRisk", "GrossMarginPct",
-)
-
-TIER_SUMMARY_COLUMNS: tuple[str, ...] = (
-    "PerformanceTier", "VendorCount", "Revenue", "AdjustedProfit", "InventoryAtRisk",
-    "EndingInventoryUnits", "AveragePerformanceScore",
-)
-
 
 def vendor_category_performance(rows: DataFrame) -> DataFrame:
     """One row per (VendorNumber, Classification) of the brand rows.

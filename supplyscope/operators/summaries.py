@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyscope.functions.cleaning import (
+    MEASURE_TYPE,
     UNCLASSIFIED_LABEL,
     clean_label,
     is_present,
@@ -251,7 +252,7 @@ def stock_reconciliation(begin_inventory: DataFrame, end_inventory: DataFrame) -
     a union of both snapshots reduced by key, which treats null keys as equal
     and needs one shuffle.
     """
-    zero = F.lit(0).cast("decimal(18,4)")
+    zero = F.lit(0).cast(MEASURE_TYPE)
 
     def side(df: DataFrame, opening: bool) -> DataFrame:
         units = parse_measure("onHand")

@@ -135,14 +135,14 @@ def score_leaderboard(summary: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
-def cost_efficiency_matrix(summary: DataFrame, max_vendors: int | None = None) -> DataFrame:
+def cost_efficiency_matrix(summary: DataFrame) -> DataFrame:
     """Each vendor's cost share and adjusted margin, with the two portfolio medians.
 
     The medians split the plane into four quadrants; they are exact medians
     (mean of the two middle values for an even count).
     """
-    cs = exact_quantiles(summary, "CostSharePct", {"MedianCostSharePct": 0.5}, max_rows=max_vendors)
-    am = exact_quantiles(summary, "AdjustedMarginPct", {"MedianAdjustedMarginPct": 0.5}, max_rows=max_vendors)
+    cs = exact_quantiles(summary, "CostSharePct", {"MedianCostSharePct": 0.5})
+    am = exact_quantiles(summary, "AdjustedMarginPct", {"MedianAdjustedMarginPct": 0.5})
     medians = cs.crossJoin(am)
     return summary.crossJoin(F.broadcast(medians)).select(
         "VendorNumber", "CostSharePct", "AdjustedMarginPct", "Revenue", "PerformanceTier",
@@ -210,7 +210,7 @@ def portfolio_overview(summary: DataFrame, k: int = 10) -> DataFrame:
 
 
 def vendor_metric_profile(
-    summary: DataFrame, metrics: tuple[str, ...] = PROFILE_METRICS, max_vendors: int | None = None
+    summary: DataFrame, metrics: tuple[str, ...] = PROFILE_METRICS
 ) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of vendor metrics.
 
@@ -227,21 +227,23 @@ def vendor_metric_profile(
     )
     # Two-pass sample deviation: squared distances to the exact mean, summed
     # exactly, so the result does not depend on the order rows arrive in.
-    # One row per metric is broadcast back to the values.
+    # Distances are taken as parts of the metric's whole range, so no spread
+    # of values overflows. One row per metric is broadcast back to the values.
+    width = F.greatest(F.col("max") - F.col("min"), F.lit(1e-300))
     spread = (
-        long.join(F.broadcast(moments.select("Metric", "mean")), "Metric")
-        .groupBy("Metric")
-        .agg(F.sum(F.pow(F.col("value") - F.col("mean"), 2).cast("decimal(38,10)")).cast("double").alias("_ss"))
+        long.join(F.broadcast(moments.select("Metric", "mean", width.alias("_width"))), "Metric")
+        .groupBy("Metric", "_width")
+        .agg(F.sum(F.pow((F.col("value") - F.col("mean")) / F.col("_width"), 2).cast("decimal(28,18)")).cast("double").alias("_ss"))
     )
     quartiles = exact_quantiles(
-        long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["Metric"], max_rows=max_vendors
+        long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, by=["Metric"]
     )
     out = moments.join(spread, "Metric", "left").join(quartiles, "Metric", "left")
     return out.select(
         "Metric",
         F.col("count").cast("bigint").alias("count"),
         "mean",
-        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)) * F.col("_width")).alias("std"),
         "min", "p25", "p50", "p75", "max",
     )
 

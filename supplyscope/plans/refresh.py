@@ -19,6 +19,7 @@ from supplyscope.operators import rollups as R
 from supplyscope.operators import vendor as V
 from supplyscope.operators import watchlist as W
 from supplyscope.plans.analytics import build_vendor_tables
+from supplyscope.session import work_folder
 
 PUBLISHED_TABLES: tuple[str, ...] = (
     "vendor_brand_performance",
@@ -33,7 +34,7 @@ PUBLISHED_TABLES: tuple[str, ...] = (
 def vendor_analytics_tables(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The six published tables, each in its publication order."""
     vt = build_vendor_tables(dict(inputs))
-    thresholds = W.inventory_risk_thresholds(vt.rollup, max_vendors=vt.vendor_bound)
+    thresholds = W.inventory_risk_thresholds(vt.rollup)
     watch = W.vendor_watchlist(vt.summary, thresholds)
     return {
         "vendor_brand_performance": B.published_brand_order(B.vendor_brand_performance(vt.rows)),
@@ -62,22 +63,24 @@ def publish_tables(
 ) -> DataFrame:
     """Write every table as CSV and as a Parquet catalog table; report row counts.
 
-    CSV goes to ``<out_dir>/csv/<name>`` and catalog data to
-    ``<out_dir>/tables/<name>``; both replace what was there. The returned
+    Catalog data goes to ``<out_dir>/tables/<name>`` and CSV, written from it
+    in the same row order, to ``<out_dir>/csv/<name>``; both replace what was
+    there. Each table is computed once. The returned
     counts are read back from the written files (by path, so a temporary
     view of the same name cannot stand in for the table).
     """
     out_dir = out_dir.rstrip("/")
     counts = []
     for name, df in tables.items():
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out_dir}/csv/{name}")
         df.write.mode("overwrite").format("parquet").option("path", f"{out_dir}/tables/{name}").saveAsTable(
             _qualified(name, database)
         )
         spark.catalog.refreshTable(_qualified(name, database))
+        written = spark.read.parquet(f"{out_dir}/tables/{name}")
+        in_order = written.orderBy("_metadata.file_name", "_metadata.row_index")
+        in_order.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out_dir}/csv/{name}")
         counts.append(
-            spark.read.parquet(f"{out_dir}/tables/{name}")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+            written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
         )
     out = counts[0]
@@ -96,7 +99,7 @@ def refresh_vendor_tables(
 def read_published(spark: SparkSession, name: str, out_dir: str | None = None, database: str | None = None) -> DataFrame:
     """A published table for reporting: the catalog table, or its Parquet data under ``out_dir``."""
     if out_dir is None:
-        return spark.table(_qualified(name, database or "default"))
+        return spark.table(_qualified(name, database))
     return spark.read.parquet(f"{out_dir.rstrip('/')}/tables/{name}")
 
 
@@ -106,41 +109,59 @@ def table_name_for(file_name: str) -> str:
     return stem.lower().replace(" ", "_")
 
 
-def csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the non-hidden ``*.csv`` files directly in ``folder``, sorted.
+def csv_sources(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Names and paths of the CSV tables in ``folder``, sorted by path.
 
-    The listing uses Spark's file source, which skips names starting with
-    ``.`` or ``_``; only paths are read, not file contents.
+    A table is a file ending in ``.csv`` or a folder of such part files, as
+    Spark writes them. Only names with a leading dot are hidden.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select("path")
-    )
-    return sorted(r["path"] for r in listing.collect())
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def is_csv(status) -> bool:
+        name = status.getPath().getName()
+        return status.isFile() and name.lower().endswith(".csv") and not name.startswith(".")
+
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        parts = status.isDirectory() and not name.startswith((".", "_")) and any(map(is_csv, fs.listStatus(status.getPath())))
+        if is_csv(status) or parts:
+            found.append((name, status.getPath().toString()))
+    return sorted(found, key=lambda x: x[1])
+
+
+def _readable(spark: SparkSession, name: str, path: str) -> str:
+    """``path``, or a copy under another name where Spark's readers would skip the file."""
+    if not name.startswith("_"):
+        return path
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    source, copy = hadoop.Path(path), hadoop.Path(f"{work_folder(spark, 'csv_copies')}/{name.lstrip('_')}")
+    hadoop.FileUtil.copy(source.getFileSystem(conf), source, copy.getFileSystem(conf), copy, False, conf)
+    return copy.toString()
 
 
 def load_csv_folder(
-    spark: SparkSession, folder: str, table_root: str, database: str | None = None
+    spark: SparkSession, folder: str, table_root: str, database: str | None = None, line_breaks_in_fields: bool = False
 ) -> DataFrame:
-    """Load every published CSV file of ``folder`` into a catalog table named after it.
+    """Load every published CSV table of ``folder`` into a catalog table named after it.
 
-    Types are inferred from the data; quoted fields may hold line breaks; an
-    existing table of the same name is replaced. Returns one row per table
-    with its data rows and header fields.
+    Types are inferred from the data; an existing table of the same name is
+    replaced. Files are read in parallel; with ``line_breaks_in_fields``
+    quoted fields may hold line breaks, and each file is read by one task.
+    Returns one row per table with its data rows and header fields.
     """
     table_root = table_root.rstrip("/")
     results = []
-    for path in csv_files(spark, folder):
-        name = table_name_for(path.rsplit("/", 1)[-1])
+    for file_name, path in csv_sources(spark, folder):
+        name = table_name_for(file_name)
         df = (
             spark.read.option("header", True)
             .option("inferSchema", True)
             .option("escape", '"')
-            .option("multiLine", True)
-            .csv(path)
+            .option("multiLine", line_breaks_in_fields)
+            .csv(_readable(spark, file_name, path))
         )
         df.write.mode("overwrite").format("parquet").option("path", f"{table_root}/{name}").saveAsTable(
             _qualified(name, database)

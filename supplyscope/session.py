@@ -7,7 +7,6 @@ size a local session; a cluster supplies its own session.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +31,12 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     )
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). A local session without one gets a
-    fresh temporary folder; a cluster session without one is an error,
-    because executors cannot share a machine-local folder.
+    ``SparkContext.setCheckpointDir``), and without one a folder in the
+    warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,11 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors (for example on object storage)"
-        )
-    folder = tempfile.mkdtemp(prefix="supplyscope-checkpoints-")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
 

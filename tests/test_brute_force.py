@@ -27,7 +27,7 @@ def bad_measure(v):
         d = Decimal(v.strip())
     except InvalidOperation:
         return True
-    return not d.is_finite() or abs(d) >= Decimal("1e14")
+    return not d.is_finite()
 
 
 def bad_date(v):

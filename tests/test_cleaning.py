@@ -1,5 +1,6 @@
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from supplyscope.functions.cleaning import clean_label, lead_days, parse_measure, parse_timestamp
@@ -51,3 +52,11 @@ def test_rounding_modes(spark):
     even = [r[0] for r in df.select(round_half_even(F.col("v"))).collect()]
     assert away == [0.13, 1.01, -2.68]
     assert even == [0.12, 1.0, -2.68]
+
+
+def test_measures_of_any_usual_size(spark):
+    values = ["1e15", "100000000000000", "0.00005", "-7", ".5", "1,5", "NaN", "12d"]  # made up for the test
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(parse_measure("v")).collect()
+    assert [float(r[0]) for r in got] == [1e15, 1e14, 0.00005, -7, 0.5, 0, 0, 0]
+    with pytest.raises(Exception, match="out of range"):
+        spark.createDataFrame([("1e25",)], "v string").select(parse_measure("v")).collect()

@@ -108,6 +108,8 @@ def test_publish_then_reload_round_trip(spark, small_dir, scratch):
     assert counts["vendor_tier_summary"] == 4 and counts["vendor_watchlist"] <= 25
     again = {r.table_name: r.row_count for r in refresh_vendor_tables(spark, raw_inputs(spark, small_dir), scratch).collect()}
     assert again == counts
+    whole = {r.table_name: r.row_count for r in load_csv_folder(spark, f"{scratch}/csv", f"{scratch}/back").collect()}
+    assert whole == counts
     folder = os.path.join(scratch, "csvs")
     os.makedirs(folder)
     for name in ("vendor_tier_summary", "category_performance_summary"):
@@ -123,10 +125,12 @@ def test_publish_then_reload_round_trip(spark, small_dir, scratch):
                     out.write(lines[0] + "\n")
                     header_written = True
                 out.write("\n".join(lines[1:]) + ("\n" if len(lines) > 1 else ""))
-    with open(os.path.join(folder, ".hidden.csv"), "w") as f:
-        f.write("a\n1\n")
+    for name in (".hidden.csv", "_notes.csv"):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("a\n1\n")
     loaded = {r.table_name: (r.row_count, r.column_count) for r in load_csv_folder(spark, folder, f"{scratch}/t").collect()}
     assert loaded == {
+        "_notes": (1, 1),
         "vendor_tier_summary_copy": (4, 7),
         "category_performance_summary_copy": (counts["category_performance_summary"], 9),
     }

@@ -18,14 +18,14 @@ def brute_positions(values):
     return out
 
 
-@pytest.mark.parametrize("ranges,limit", [(None, 200_000), (4, 0), (16, 0)])
-def test_value_positions_match_brute_force(spark, ranges, limit):
+@pytest.mark.parametrize("ranges", [None, 1, 4, 16])
+def test_value_positions_match_brute_force(spark, ranges):
     rnd = random.Random(7)
     # Many ties, a hot value and negative numbers.
     values = [rnd.choice([0.0, 0.0, 0.0, 1.5, -2.0]) for _ in range(300)] + [rnd.uniform(-50, 50) for _ in range(300)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = {r.v: (r.cnt, r.below, r.distinct_below, r.n, r.n_distinct)
-           for r in value_positions(df, "v", ranges=ranges, single_range_limit=limit).collect()}
+           for r in value_positions(df, "v", ranges=ranges).collect()}
     brute = brute_positions(values)
     assert set(got) == set(brute)
     for v, (cnt, below, dbelow) in brute.items():
@@ -36,7 +36,7 @@ def test_value_positions_match_brute_force(spark, ranges, limit):
 def test_value_positions_by_group(spark):
     rows = [("a", float(i % 7)) for i in range(50)] + [("b", float(i % 3)) for i in range(20)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.v): (r.cnt, r.below) for r in value_positions(df, "v", by=["g"], ranges=3, single_range_limit=0).collect()}
+    got = {(r.g, r.v): (r.cnt, r.below) for r in value_positions(df, "v", by=["g"], ranges=3).collect()}
     for g in ("a", "b"):
         vals = [v for gg, v in rows if gg == g]
         for v, (cnt, below, _) in brute_positions(vals).items():
@@ -45,7 +45,7 @@ def test_value_positions_by_group(spark):
 
 def test_quantiles_interpolate(spark):
     df = spark.createDataFrame([(10.0,), (20.0,), (20.0,), (30.0,)], "v double")
-    q = exact_quantiles(df, "v", {"p75": 0.75, "p90": 0.9}, ranges=2, ).collect()[0]
+    q = exact_quantiles(df, "v", {"p75": 0.75, "p90": 0.9}, ranges=2).collect()[0]
     assert q.p75 == pytest.approx(22.5) and q.p90 == pytest.approx(27.0)
 
 
