@@ -65,21 +65,25 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
-def fit(text: np.ndarray, feature: np.ndarray, label: np.ndarray) -> LinearModel:
-    """Train on ``features`` of texts with 0/1 labels; without both classes every score is the smoothed rate."""
+def fit(found: list[np.ndarray], label: np.ndarray) -> LinearModel:
+    """Train on the distinct features of each text and the texts' 0/1 labels.
+
+    Without both classes every score is the smoothed rate.
+    """
     size, n = 1 << TABLE_BITS, len(label)
     toxic = int(label.sum())
     if not 0 < toxic < n:
         rate = (toxic + 1) / (n + 2)
         return LinearModel(np.zeros(size, np.float32), float(np.log(rate / (1 - rate))))
-    inside = label[text] == 1
-    pos = np.bincount(feature[inside], minlength=size)
-    neg = np.bincount(feature[~inside], minlength=size)
+    neg, pos = np.zeros((2, size), np.int32)
+    for own, value in zip(found, label):
+        (pos if value else neg)[own] += 1
     ratio = np.log((pos + 1) / (toxic + 2)) - np.log((neg + 1) / (n - toxic + 2))
     spread = np.sqrt((pos + neg + 1) / n * (1 / toxic + 1 / (n - toxic)))
     clear = np.abs(pos / toxic - neg / (n - toxic)) > MIN_DIFFERENCE * spread
-    used = clear[feature]
-    text, feature = text[used], feature[used]
+    found = [own[clear[own]] for own in found]
+    text = np.repeat(np.arange(n), [len(own) for own in found])
+    feature = np.concatenate(found)
     columns = np.unique(feature)
     column = np.searchsorted(columns, feature)
     value = ratio[feature]
@@ -132,10 +136,8 @@ def train(docs: DataFrame, labels: DataFrame, may_train: Column, rows: int = TRA
     # repeated documents count once, so the sample is as bounded as its ids
     found = sample.mapInArrow(run, "doc_id long, label int, features binary").dropDuplicates(["doc_id"]).toArrow()
     found = found.sort_by("doc_id")
-    own = [np.frombuffer(f.as_py(), "<i4") for f in found.column("features")]
-    text = np.repeat(np.arange(len(own), dtype=np.int32), [len(f) for f in own])
-    feature = np.concatenate(own) if own else np.empty(0, np.int32)
-    return fit(text, feature, found.column("label").to_numpy().astype(np.int64))
+    own = [np.frombuffer(f.as_buffer(), "<i4") for f in found.column("features")]
+    return fit(own, found.column("label").to_numpy())
 
 
 def score(docs: DataFrame, model: LinearModel) -> DataFrame:
