@@ -64,12 +64,27 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
         self.words = WordIds(self._encode)
+        self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Ids of all words in one array, and the bounds of each word's ids.
+
+        A call has a high fixed cost, so many words go into one text, each with
+        a mark behind it. The mark's id cannot come from words without it.
+        """
+        joined = [f" {_MARK} ".join([*words[i : i + _JOINED_WORDS], ""]) for i in range(0, len(words), _JOINED_WORDS)]
+        if len(self.mark) == 1 and sum(text.count(_MARK) for text in joined) == len(words):
+            ids = np.concatenate([np.array(e.ids, np.int32) for e in self._batch(joined)])
+            marks = ids == self.mark[0]
+            ends = np.flatnonzero(marks) - np.arange(len(words))
+            return ids[~marks], np.concatenate(([0], ends))
+        found = [e.ids for e in self._batch(words)]
         bounds = np.concatenate(([0], np.cumsum([len(x) for x in found], dtype=np.int64)))
         return np.fromiter((i for x in found for i in x), np.int32, int(bounds[-1])), bounds
 
+    def _batch(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start (with the end last)."""
         words, counts = [], []
@@ -81,6 +96,8 @@ class WordTokenizer:
 
 
 _SEPARATORS = re.compile("[ \n]+")
+#: A control character that marks word ends in joined texts, and the words that one such text holds.
+_MARK, _JOINED_WORDS = "\x01", 500
 
 
 @lru_cache(maxsize=2)
