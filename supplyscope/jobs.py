@@ -20,6 +20,7 @@ from supplyscope.operators import rollups as R
 from supplyscope.operators import segments as SG
 from supplyscope.operators import sketches as SK
 from supplyscope.operators import summaries as S
+from supplyscope.operators import trend as T
 from supplyscope.operators import vendor as V
 from supplyscope.operators import watchlist as W
 from supplyscope.plans import dashboard as D
@@ -48,6 +49,36 @@ def _brand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_brand_rows(raw_inputs(spark, data_dir))
 
 
+def _traded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and sales joined per key: all that reports on money alone need."""
+    return B.brand_profitability(
+        S.purchase_summary(_read(spark, data_dir, "purchases")),
+        S.sales_summary(_read(spark, data_dir, "store_sales")),
+    )
+
+
+def _keys_with_freight(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = materialize(_traded_keys(spark, data_dir), "brand_profitability")
+    return B.with_freight_allocation(rows, S.vendor_freight(_read(spark, data_dir, "vendor_invoices")))
+
+
+def _keys_with_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = B.with_price_reference(
+        _traded_keys(spark, data_dir), S.price_reference(_read(spark, data_dir, "purchase_prices"))
+    )
+    return B.with_stock_exposure(
+        rows, S.stock_reconciliation(_read(spark, data_dir, "begin_inventory"), _read(spark, data_dir, "end_inventory"))
+    )
+
+
+def _vendor_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.vendor_profit(_traded_keys(spark, data_dir), S.vendor_freight(_read(spark, data_dir, "vendor_invoices")))
+
+
+def _vendor_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.vendor_stock(_keys_with_stock(spark, data_dir))
+
+
 # ---------------------------------------------------------------- summaries
 
 
@@ -81,10 +112,7 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and sales joined per key with gross profit and unit metrics."""
-    rows = B.brand_profitability(
-        S.purchase_summary(_read(spark, data_dir, "purchases")),
-        S.sales_summary(_read(spark, data_dir, "store_sales")),
-    )
+    rows = _traded_keys(spark, data_dir)
     return rows.select(
         *B.KEY, "PurchaseQuantity", "SalesQuantity", "PurchaseCost", "Revenue", "ExciseTax", "GrossProfit",
         "GrossMarginPct", "AvgUnitCost", "AvgUnitRevenue", "StockTurnover", "SalesToPurchaseRatio",
@@ -93,29 +121,27 @@ def brand_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor freight spread over brand rows by purchase cost."""
-    rows = materialize(
-        B.brand_profitability(
-            S.purchase_summary(_read(spark, data_dir, "purchases")),
-            S.sales_summary(_read(spark, data_dir, "store_sales")),
-        ),
-        "brand_profitability",
-    )
-    rows = B.with_freight_allocation(rows, S.vendor_freight(_read(spark, data_dir, "vendor_invoices")))
+    rows = _keys_with_freight(spark, data_dir)
     return rows.select(
         *B.KEY, "PurchaseCost", "Revenue", "FreightCost", "AllocatedFreight", "AdjustedProfit", "AdjustedMarginPct"
     )
 
 
+def freight_allocation_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight spread by purchased units, and how that moves profit between brands."""
+    return B.freight_allocation_by_quantity(_keys_with_freight(spark, data_dir))
+
+
+def vendor_brand_margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly adjusted margin per vendor and brand, with the slope of the vendor's margin."""
+    monthly = T.monthly_trade(_read(spark, data_dir, "purchases"), _read(spark, data_dir, "store_sales"))
+    freight = S.vendor_freight(_read(spark, data_dir, "vendor_invoices"))
+    return T.vendor_brand_margin_trend(materialize(monthly, "monthly_trade"), freight)
+
+
 def brand_inventory_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store stock attached per key through the price list, valued as inventory at risk."""
-    rows = B.brand_profitability(
-        S.purchase_summary(_read(spark, data_dir, "purchases")),
-        S.sales_summary(_read(spark, data_dir, "store_sales")),
-    )
-    rows = B.with_price_reference(rows, S.price_reference(_read(spark, data_dir, "purchase_prices")))
-    rows = B.with_stock_exposure(
-        rows, S.stock_reconciliation(_read(spark, data_dir, "begin_inventory"), _read(spark, data_dir, "end_inventory"))
-    )
+    rows = _keys_with_stock(spark, data_dir)
     return rows.select(
         *B.KEY, "BeginningInventoryUnits", "EndingInventoryUnits", "UnsoldQuantity", "InventoryAtRisk", "SellThroughRate"
     )
@@ -148,8 +174,8 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's percent of total revenue and purchase cost."""
-    vt = _vendor_tables(spark, data_dir)
-    return V.vendor_share_of_total(vt.rollup)
+    totals = materialize(V.vendor_totals(_traded_keys(spark, data_dir)), "vendor_totals")
+    return V.vendor_share_of_total(totals)
 
 
 def vendor_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +219,7 @@ def vendor_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact p75 and p90 of vendor inventory at risk."""
-    vt = _vendor_tables(spark, data_dir)
-    return W.inventory_risk_thresholds(vt.rollup)
+    return W.inventory_risk_thresholds(materialize(_vendor_stock(spark, data_dir), "vendor_stock"))
 
 
 # ---------------------------------------------------------------- reports
@@ -202,7 +227,7 @@ def inventory_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio totals report: revenue, procurement cost, adjusted profit, margin and vendor count."""
-    return Q.executive_kpis(_vendor_tables(spark, data_dir).summary)
+    return Q.executive_kpis(_vendor_profit(spark, data_dir))
 
 
 def vendor_scorecard_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +247,7 @@ def commercial_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vendors with the largest purchase cost, with cost and revenue shares."""
-    return Q.cost_heavy_suppliers(_vendor_tables(spark, data_dir).summary)
+    return Q.cost_heavy_suppliers(V.with_shares(materialize(_vendor_profit(spark, data_dir), "vendor_profit")))
 
 
 def purchase_sales_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,14 +257,13 @@ def purchase_sales_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product class: vendor and brand counts with rounded money and gross margin."""
-    rows = _brand_rows(spark, data_dir)
-    return Q.category_contribution(R.category_performance_summary(rows))
+    rows = _keys_with_freight(spark, data_dir)
+    return Q.category_contribution(R.category_performance_summary(rows, with_stock=False))
 
 
 def three_way_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ranks by adjusted profit, revenue and margin; the top 15 by profit rank."""
-    vt = _vendor_tables(spark, data_dir)
-    return Q.three_way_ranking(vt.summary)
+    return Q.three_way_ranking(materialize(_vendor_profit(spark, data_dir), "vendor_profit"))
 
 
 # ---------------------------------------------------------------- dashboard and figures
@@ -272,8 +296,8 @@ def lead_time_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_profit_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and adjusted profit per product class, largest profit first."""
-    rows = _brand_rows(spark, data_dir)
-    return D.category_profit_pools(R.category_performance_summary(rows))
+    rows = _keys_with_freight(spark, data_dir)
+    return D.category_profit_pools(R.category_performance_summary(rows, with_stock=False))
 
 
 def score_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,22 +335,23 @@ def vendor_metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ten_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of total revenue held by the ten largest vendors."""
-    return D.top_ten_revenue_share(_vendor_tables(spark, data_dir).rollup)
+    totals = materialize(V.vendor_totals(_traded_keys(spark, data_dir)), "vendor_totals")
+    return D.top_ten_revenue_share(totals)
 
 
 def loss_making_vendor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors with negative adjusted profit, and all vendors."""
-    return D.loss_making_vendor_count(_vendor_tables(spark, data_dir).rollup)
+    return D.loss_making_vendor_count(_vendor_profit(spark, data_dir))
 
 
 def closing_stock_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing stock units attributed to vendors."""
-    return D.closing_stock_units(_vendor_tables(spark, data_dir).rollup)
+    return D.closing_stock_units(_vendor_stock(spark, data_dir))
 
 
 def working_capital_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash a ten percent cut of inventory at risk would free."""
-    return D.working_capital_release(_vendor_tables(spark, data_dir).rollup)
+    return D.working_capital_release(_vendor_stock(spark, data_dir))
 
 
 # ---------------------------------------------------------------- publishing and SQL
@@ -416,7 +441,7 @@ def approx_brands_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_inventory_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p75 and p90 of vendor inventory at risk."""
-    return SK.approx_inventory_risk_quantiles(_vendor_tables(spark, data_dir).rollup)
+    return SK.approx_inventory_risk_quantiles(_vendor_stock(spark, data_dir))
 
 
 def approx_top_revenue_vendors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,34 @@ def with_freight_allocation(rows: DataFrame, vendor_freight: DataFrame) -> DataF
     )
 
 
+def freight_allocation_by_quantity(rows: DataFrame) -> DataFrame:
+    """Compare freight spread by purchased units with freight spread by purchase cost.
+
+    ``rows`` comes from :func:`with_freight_allocation`. A key's share is its
+    part of the vendor's purchased units; it is 0 without a vendor or when
+    those units are not positive in total. ProfitShift is what the key gains
+    when units decide.
+    """
+    units = rows.where(F.col("VendorNumber").isNotNull()).groupBy("VendorNumber").agg(
+        F.sum("PurchaseQuantity").alias("VendorUnits")
+    )
+    r, u = rows.alias("r"), units.alias("u")
+    joined = r.join(u, F.col("r.VendorNumber") == F.col("u.VendorNumber"), "left").select("r.*", "u.VendorUnits")
+    by_units = F.when(
+        F.col("VendorUnits") > 0,
+        as_double(F.col("FreightCost")) * as_double(F.col("PurchaseQuantity")) / as_double(F.col("VendorUnits")),
+    ).otherwise(F.lit(0.0))
+    profit = as_double(F.col("Revenue") - F.col("PurchaseCost")) - by_units
+    return joined.select(
+        *KEY,
+        "PurchaseQuantity",
+        by_units.alias("FreightByUnits"),
+        F.col("AdjustedProfit").alias("AdjustedProfitByCost"),
+        profit.alias("AdjustedProfitByUnits"),
+        F.round(profit - F.col("AdjustedProfit"), 4).alias("ProfitShift"),
+    )
+
+
 def with_price_reference(rows: DataFrame, price_reference: DataFrame) -> DataFrame:
     """Attach reference prices by key; keys without a price entry get 0s.
 
@@ -250,6 +278,7 @@ __all__ = [
     "KEY",
     "brand_profitability",
     "brand_rows",
+    "freight_allocation_by_quantity",
     "join_purchases_sales",
     "published_brand_order",
     "vendor_brand_performance",

@@ -51,18 +51,20 @@ def vendor_category_performance(rows: DataFrame) -> DataFrame:
     )
 
 
-def category_performance_summary(rows: DataFrame) -> DataFrame:
+def category_performance_summary(rows: DataFrame, with_stock: bool = True) -> DataFrame:
     """One row per class: distinct vendors and brands, sums and gross margin.
 
-    A vendor or brand active in several classes counts in each.
+    A vendor or brand active in several classes counts in each. Rows without
+    stock columns are summed up without InventoryAtRisk (``with_stock`` false).
     """
+    risk = [exact_sum("InventoryAtRisk").alias("InventoryAtRisk")] if with_stock else []
     agg = rows.groupBy("Classification").agg(
         F.count_distinct("VendorNumber").alias("VendorCount"),
         F.count_distinct("Brand").alias("BrandCount"),
         F.sum("PurchaseCost").alias("PurchaseCost"),
         F.sum("Revenue").alias("Revenue"),
         exact_sum("AllocatedFreight").alias("_freight"),
-        exact_sum("InventoryAtRisk").alias("InventoryAtRisk"),
+        *risk,
     )
     gross = F.col("Revenue") - F.col("PurchaseCost")
     return agg.select(
@@ -73,7 +75,7 @@ def category_performance_summary(rows: DataFrame) -> DataFrame:
         money("Revenue").alias("Revenue"),
         money(gross).alias("GrossProfit"),
         (as_double(gross) - F.col("_freight")).alias("AdjustedProfit"),
-        "InventoryAtRisk",
+        *(["InventoryAtRisk"] if with_stock else []),
         (guarded_ratio(gross, F.col("Revenue")) * 100).alias("GrossMarginPct"),
     )
 

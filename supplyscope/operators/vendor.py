@@ -58,6 +58,43 @@ def exact_sum(c: str) -> Column:
     return F.sum(F.col(c).cast(EXACT_DOUBLE)).cast("double")
 
 
+def _freight_and_profit() -> tuple[Column, Column]:
+    """The freight a vendor's summed rows bear, and the profit left after it."""
+    spread = F.col("VendorNumber").isNotNull() & (F.col("PurchaseCost") > 0)
+    freight = F.when(spread, as_double(F.col("FreightCost"))).otherwise(F.lit(0.0))
+    return freight, as_double(F.col("Revenue") - F.col("PurchaseCost")) - freight
+
+
+def vendor_totals(traded: DataFrame) -> DataFrame:
+    """Revenue and PurchaseCost per vendor, from the keys bought or sold."""
+    return traded.groupBy("VendorNumber").agg(
+        money(F.sum("Revenue")).alias("Revenue"), money(F.sum("PurchaseCost")).alias("PurchaseCost")
+    )
+
+
+def vendor_profit(traded: DataFrame, vendor_freight: DataFrame) -> DataFrame:
+    """Per vendor the roll-up's money, adjusted profit and margin, without prices or stock."""
+    t, f = vendor_totals(traded).alias("t"), vendor_freight.alias("f")
+    joined = t.join(f, F.col("t.VendorNumber").eqNullSafe(F.col("f.VendorNumber")), "left").select(
+        "t.*", F.coalesce(F.col("f.FreightCost"), F.lit(0)).alias("FreightCost")
+    )
+    _, adjusted = _freight_and_profit()
+    return joined.select(
+        "VendorNumber",
+        "Revenue",
+        "PurchaseCost",
+        adjusted.alias("AdjustedProfit"),
+        (guarded_ratio(adjusted, F.col("Revenue")) * 100).alias("AdjustedMarginPct"),
+    )
+
+
+def vendor_stock(exposed: DataFrame) -> DataFrame:
+    """Per vendor the roll-up's closing units and inventory at risk, without invoices."""
+    return exposed.groupBy("VendorNumber").agg(
+        money(F.sum("EndingInventoryUnits")).alias("EndingInventoryUnits"), exact_sum("InventoryAtRisk").alias("InventoryAtRisk")
+    )
+
+
 def vendor_rollup(rows: DataFrame) -> DataFrame:
     """One row per vendor (null is a vendor) from the brand rows.
 
@@ -85,10 +122,8 @@ def vendor_rollup(rows: DataFrame) -> DataFrame:
         F.sum("LeadDayCount").alias("AvgLeadDaysWeight"),
         F.max("FreightCost").alias("FreightCost"),
     )
-    spread = F.col("VendorNumber").isNotNull() & (F.col("PurchaseCost") > 0)
     gross = F.col("Revenue") - F.col("PurchaseCost")
-    freight = F.when(spread, as_double(F.col("FreightCost"))).otherwise(F.lit(0.0))
-    adjusted = as_double(gross) - freight
+    freight, adjusted = _freight_and_profit()
     buy_or_hold = F.col("BeginningInventoryUnits") + F.col("PurchaseQuantity")
 
     def count(c: str) -> Column:
@@ -195,8 +230,8 @@ def vendor_scorecard(
     )
 
 
-def vendor_share_of_total(rollup: DataFrame) -> DataFrame:
-    """Each vendor's percent of total revenue and of total purchase cost.
+def with_shares(rollup: DataFrame) -> DataFrame:
+    """Attach each vendor's percent of total revenue and of total purchase cost.
 
     Totals come from a global aggregate (one row) attached to every vendor;
     a share is 0 when its total is not positive.
@@ -205,14 +240,17 @@ def vendor_share_of_total(rollup: DataFrame) -> DataFrame:
         F.sum("Revenue").alias("_total_revenue"), F.sum("PurchaseCost").alias("_total_cost")
     )
     return rollup.crossJoin(F.broadcast(totals)).select(
-        "VendorNumber",
-        "Revenue",
-        "PurchaseCost",
+        *rollup.columns,
         (guarded_ratio(F.col("Revenue"), F.col("_total_revenue")) * 100).alias("RevenueSharePct"),
         (guarded_ratio(F.col("PurchaseCost"), F.col("_total_cost")) * 100).alias("CostSharePct"),
     )
 
 
+def vendor_share_of_total(rollup: DataFrame) -> DataFrame:
+    """Each vendor's money and its percent of both totals."""
+    return with_shares(rollup).select("VendorNumber", "Revenue", "PurchaseCost", "RevenueSharePct", "CostSharePct")
+
+
 def vendor_table(rows: DataFrame, rollup: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Every vendor column: roll-up, display name, shares of total and scorecard.
 
