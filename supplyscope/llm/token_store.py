@@ -13,6 +13,7 @@ its number of ids, and both streams.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -65,15 +66,53 @@ class WordTokenizer:
         self.size = self.tokenizer.get_vocab_size()
         self.words = WordIds(self._encode)
         self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.letters = self._letter_table()
+
+    def _letter_table(self) -> dict[int, str] | None:
+        """What the merges see of each plain letter, or None if the file does not keep lower-cased letter runs whole."""
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        settings = json.loads(self.tokenizer.to_str())
+        known = all(settings[part] == _LETTER_RUNS[part] for part in _LETTER_RUNS)
+        if not known or any(not _BRACKETED.fullmatch(t["content"]) for t in settings["added_tokens"]):
+            return None
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        return {ord(c): as_bytes.pre_tokenize_str(c.lower())[0][0] for c in map(chr, range(0x100)) if _PLAIN_WORD.fullmatch(c)}
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and the bounds of each word's ids.
 
+        Most new words are letters with punctuation behind them. Where the file
+        treats these as two pieces, they go straight to its merges, which takes
+        a fifth of the time that its patterns need.
+        """
+        plain = [_PLAIN_WORD.fullmatch(w) for w in words] if self.letters else [None] * len(words)
+        ids, bounds = self._encode_any([w for w, match in zip(words, plain) if not match])
+        if len(bounds) > len(words):
+            return ids, bounds
+        others, ends, k = ids.tolist(), bounds.tolist(), 0
+        merged: list[int] = []
+        stops, merge, letters = [0], self.tokenizer.model.tokenize, self.letters
+        for match in plain:
+            if match:
+                run, marks = match.groups()
+                merged += [t.id for t in merge(run.translate(letters))]
+                if marks:
+                    merged += [t.id for t in merge(marks)]
+            else:
+                merged += others[ends[k] : ends[k + 1]]
+                k += 1
+            stops.append(len(merged))
+        return np.array(merged, np.int32), np.array(stops)
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of any kind.
+
         A call has a high fixed cost, so many words go into one text, each with
         a mark behind it. The mark's id cannot come from words without it.
         """
         joined = [f" {_MARK} ".join([*words[i : i + _JOINED_WORDS], ""]) for i in range(0, len(words), _JOINED_WORDS)]
-        if len(self.mark) == 1 and sum(text.count(_MARK) for text in joined) == len(words):
+        if joined and len(self.mark) == 1 and sum(text.count(_MARK) for text in joined) == len(words):
             ids = np.concatenate([np.array(e.ids, np.int32) for e in self._batch(joined)])
             marks = ids == self.mark[0]
             ends = np.flatnonzero(marks) - np.arange(len(words))
@@ -89,15 +128,42 @@ class WordTokenizer:
         """Ids of all texts in one array, and where each text's ids start (with the end last)."""
         words, counts = [], []
         for text in texts:
-            found = _SEPARATORS.split(text) if "\n" in text else text.split(" ")
+            found = text.replace("\n", " ").split(" ")
             words += found
             counts.append(len(found))
         return self.words.lookup(words, counts)
 
 
-_SEPARATORS = re.compile("[ \n]+")
 #: A control character that marks word ends in joined texts, and the words that one such text holds.
-_MARK, _JOINED_WORDS = "\x01", 500
+_MARK, _JOINED_WORDS = "\x01", 100
+
+#: Letters of ASCII and Latin-1, then ASCII punctuation without the apostrophe, which can begin a piece such as 's.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Added tokens that no plain word can hold.
+_BRACKETED = re.compile(r"<\|\w+\|>")
+#: Tokenizer settings under which a plain word is one piece of lower-case letters and one of punctuation.
+_LETTER_RUNS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
 
 
 @lru_cache(maxsize=2)
