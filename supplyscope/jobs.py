@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.operators import brand as B
+from supplyscope.operators import buying as BU
+from supplyscope.operators import forecast as FC
 from supplyscope.operators import graph as G
 from supplyscope.operators import quality as QC
 from supplyscope.operators import reconciliation as RC
 from supplyscope.operators import rollups as R
 from supplyscope.operators import segments as SG
 from supplyscope.operators import sketches as SK
+from supplyscope.operators import stock_flow as SF
 from supplyscope.operators import summaries as S
 from supplyscope.operators import trend as T
 from supplyscope.operators import vendor as V
@@ -492,3 +495,27 @@ def streaming_vendor_freight(spark: SparkSession, data_dir: str) -> DataFrame:
     query = ST.write_freight_partials(stream, f"{work}/parts", f"{work}/checkpoint")
     query.awaitTermination()
     return ST.vendor_freight_from_partials(spark, f"{work}/parts")
+
+
+# ---------------------------------------------------------------- stock and buying
+
+
+def store_stock_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted closing stock per store and brand against what receipts and sales leave."""
+    tables = ("purchases", "store_sales", "begin_inventory", "end_inventory")
+    return SF.store_stock_variance(*(_read(spark, data_dir, t) for t in tables))
+
+
+def closing_stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock per store and brand by the day it was received."""
+    return SF.closing_stock_ageing(_read(spark, data_dir, "purchases"), _read(spark, data_dir, "end_inventory"))
+
+
+def purchase_price_overspend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid cost per vendor and brand against list prices."""
+    return BU.purchase_price_overspend(_read(spark, data_dir, "purchases"), _read(spark, data_dir, "purchase_prices"))
+
+
+def vendor_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily unit sales per vendor for the next four weeks, with a test on the last four."""
+    return FC.vendor_demand_forecast(_read(spark, data_dir, "store_sales"))
