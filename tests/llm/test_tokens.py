@@ -53,6 +53,20 @@ def test_store_gives_back_all_ids_in_order(spark, docs, rows):
     assert sorted(map(tuple, got), key=lambda r: r[1]) == want
 
 
+def test_words_equal_the_tokenizers_library():
+    path = tokenizer("word_bpe_49k.json")
+    library, words = Tokenizer.from_file(path), token_store.WordTokenizer(path)
+    assert words.letters
+    rng = random.Random(2)
+    parts = [*"abSTéÉßÿµσΣ1.,'!<|>*\u0301\u0338\x01\t \n", "'s", "'re", "The", "the", "<|endoftext|>", "<|startoftext|>", "  "]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    texts += ["", "don't say 'street'", "<|endoftext", "x<|endoftext|>y", "ÀÖØ×÷öø...", "end.\x01"]
+    for i in range(0, len(texts), 500):
+        ids, bounds = words.encode(texts[i : i + 500])
+        for text, a, b in zip(texts[i : i + 500], bounds[:-1], bounds[1:]):
+            assert library.encode(text, add_special_tokens=False).ids == ids[a:b].tolist(), text
+
+
 def test_packed_ranks_of_every_width():
     ranks = [np.array(r, np.uint32) for r in ([], [0], [255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], range(9))]
     coded = [token_store.pack(r) for r in ranks]
