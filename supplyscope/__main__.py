@@ -2,11 +2,14 @@
 
 Commands:
 
-* ``refresh INPUT_DIR OUTPUT_DIR`` builds the six vendor analytics tables
-  from the raw inputs in ``INPUT_DIR`` and publishes them as CSV folders and
-  catalog tables under ``OUTPUT_DIR``.
-* ``query NAME INPUT_DIR [--show N] [--out PATH]`` runs one query and shows
-  its first rows or writes it as Parquet.
+* ``refresh INPUT_DIR OUTPUT_DIR [--format csv]`` builds the six vendor
+  analytics tables from the raw inputs in ``INPUT_DIR`` and publishes them as
+  CSV folders and catalog tables under ``OUTPUT_DIR``.
+* ``query NAME INPUT_DIR [--show N] [--out PATH] [--state DIR]`` runs one
+  query and shows its first rows or writes it as Parquet. A streaming query
+  keeps its progress in ``--state`` and resumes from there.
+* ``sql STATEMENT OUTPUT_DIR [--show N] [--out PATH]`` runs an analyst's own
+  statement over the tables published in ``OUTPUT_DIR``, without raw inputs.
 * ``list`` prints the available queries.
 
 The session comes from ``spark-submit``; ``--local N`` runs on a local
@@ -19,17 +22,17 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope import jobs
-from supplyscope.plans.refresh import refresh_vendor_tables
+from supplyscope.plans.refresh import PUBLISHED_TABLES, read_published, refresh_vendor_tables, run_sql
 
 
 def available_queries() -> dict:
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and fn is not jobs.raw_inputs
     }
 
 
@@ -41,6 +44,13 @@ def _session(local_cores: int | None) -> SparkSession:
     return SparkSession.builder.appName("supplyscope").getOrCreate()
 
 
+def _deliver(df: DataFrame, show: int, out: str | None) -> None:
+    if out:
+        df.write.mode("overwrite").parquet(out)
+    else:
+        df.show(show, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="supplyscope")
     parser.add_argument("--local", type=int, default=None, help="run on a local session with this many cores")
@@ -49,11 +59,17 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("input_dir")
     r.add_argument("output_dir")
     r.add_argument("--database", default=None)
+    r.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the raw inputs")
     q = sub.add_parser("query", help="run one query")
     q.add_argument("name")
     q.add_argument("input_dir")
-    q.add_argument("--show", type=int, default=20)
-    q.add_argument("--out", default=None)
+    q.add_argument("--state", default=None, help="folder where a streaming query keeps its progress")
+    s = sub.add_parser("sql", help="run a statement over published tables")
+    s.add_argument("statement")
+    s.add_argument("output_dir")
+    for command in (q, s):
+        command.add_argument("--show", type=int, default=20)
+        command.add_argument("--out", default=None)
     sub.add_parser("list", help="list the queries")
     args = parser.parse_args(argv)
 
@@ -61,18 +77,22 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(available_queries().items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return 0
+    if args.command == "query":
+        job = available_queries().get(args.name)
+        if job is None:
+            parser.error(f"unknown query {args.name}")
+        if args.state and "state_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.name} is not a streaming query and takes no --state")
     spark = _session(args.local)
     if args.command == "refresh":
-        refresh_vendor_tables(spark, jobs.raw_inputs(spark, args.input_dir), args.output_dir, args.database).show()
-        return 0
-    job = available_queries().get(args.name)
-    if job is None:
-        parser.error(f"unknown query {args.name}")
-    df = job(spark, args.input_dir)
-    if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        inputs = jobs.raw_inputs(spark, args.input_dir, args.format)
+        refresh_vendor_tables(spark, inputs, args.output_dir, args.database).show()
+    elif args.command == "sql":
+        tables = {name: read_published(spark, name, args.output_dir) for name in PUBLISHED_TABLES}
+        _deliver(run_sql(spark, tables, args.statement), args.show, args.out)
     else:
-        df.show(args.show, truncate=False)
+        state = {"state_dir": args.state} if args.state else {}
+        _deliver(job(spark, args.input_dir, **state), args.show, args.out)
     return 0
 
 

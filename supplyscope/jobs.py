@@ -39,9 +39,9 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_input(spark, data_dir, table, keep_order=(table == "purchase_prices"))
 
 
-def raw_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six raw inputs of ``data_dir``, read by column name and checked."""
-    return {t: _read(spark, data_dir, t) for t in INPUT_TABLES}
+def raw_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The six raw inputs of ``data_dir`` (``parquet`` or ``csv``), read by column name and checked."""
+    return {t: read_input(spark, data_dir, t, fmt=fmt, keep_order=(t == "purchase_prices")) for t in INPUT_TABLES}
 
 
 def _vendor_tables(spark: SparkSession, data_dir: str) -> VendorTables:
@@ -463,34 +463,38 @@ def vendor_segment_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streaming
+#
+# Each job reads what has arrived and returns the current totals. Given the
+# same ``state_dir`` again, it goes on where it stopped and reads only new
+# files; without one it starts from the first file.
 
 
-def _run_stream(spark: SparkSession, name: str, summary_of, data_dir: str, table: str) -> DataFrame:
-    work = work_folder(spark, f"streams/{name}")
+def _run_stream(spark: SparkSession, name: str, summary_of, data_dir: str, table: str, state_dir: str | None) -> DataFrame:
+    work = state_dir or work_folder(spark, f"streams/{name}")
     stream = ST.stream_input(spark, data_dir, table)
     query = ST.write_running_table(summary_of(stream), f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/table")
 
 
-def streaming_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_sales_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The per-key sales summary maintained from store sales read as a stream."""
-    return _run_stream(spark, "sales_summary", ST.running_sales_summary, data_dir, "store_sales")
+    return _run_stream(spark, "sales_summary", ST.running_sales_summary, data_dir, "store_sales", state_dir)
 
 
-def streaming_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_purchase_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The per-key purchase summary maintained from purchase lines read as a stream."""
-    return _run_stream(spark, "purchase_summary", ST.running_purchase_summary, data_dir, "purchases")
+    return _run_stream(spark, "purchase_summary", ST.running_purchase_summary, data_dir, "purchases", state_dir)
 
 
-def streaming_daily_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_vendor_revenue(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily revenue, units and lines per vendor from the sales stream."""
-    return _run_stream(spark, "daily_vendor_revenue", ST.daily_vendor_revenue, data_dir, "store_sales")
+    return _run_stream(spark, "daily_vendor_revenue", ST.daily_vendor_revenue, data_dir, "store_sales", state_dir)
 
 
-def streaming_vendor_freight(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_vendor_freight(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Vendor freight, invoice value and distinct orders from invoices read as a stream."""
-    work = work_folder(spark, "streams/vendor_freight")
+    work = state_dir or work_folder(spark, "streams/vendor_freight")
     stream = ST.stream_input(spark, data_dir, "vendor_invoices")
     query = ST.write_freight_partials(stream, f"{work}/parts", f"{work}/checkpoint")
     query.awaitTermination()
