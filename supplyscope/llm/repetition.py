@@ -4,8 +4,9 @@ All texts of a slice share one suffix array in which suffixes of different
 texts never compare equal. Buckets of equal prefixes double in length each
 round, and only buckets with several suffixes are sorted again. Common
 prefixes of neighbours give the longest repeat at every word; together these
-cover exactly the maximal repeated passages. Their union and the longest one
-decide whether a text is kept.
+cover exactly the maximal repeated passages. A text is dropped if these cover
+too much of it, if those longer than ordinary phrases cover more than a little,
+or if a single one is as long as a pasted section, however long the text is.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from supplyscope.llm.rows import flat_bytes, keyed, slices
 MIN_REPEAT_WORDS = 6
 #: Largest part of a text's words that repeated passages may cover.
 MAX_COVERED = 0.4
-#: Largest part of a text's words that a single repeated passage may have.
-MAX_LONGEST = 0.3
+#: Passages from this many words are longer than ordinary phrases and may cover only this part.
+MIN_LONG_WORDS, MAX_LONG_COVERED = 16, 0.1
+#: Most words of a single repeated passage, in texts of any length.
+MAX_LONGEST = 200
 #: Texts with fewer words, or more percent of words in repeated three-word windows, fail the base rules.
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
@@ -125,9 +128,12 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     n_repeat = _sums(_covered(windows, np.full(len(windows), 3), len(starts)), bounds)
     passages = np.flatnonzero(longest >= MIN_REPEAT_WORDS)
     n_covered = _sums(_covered(passages, longest[passages], len(starts)), bounds)
+    long = passages[longest[passages] >= MIN_LONG_WORDS]
+    n_long = _sums(_covered(long, longest[long], len(starts)), bounds)
     most = np.zeros(n_texts, np.int64)
     np.maximum.at(most, np.searchsorted(bounds, passages, side="right") - 1, longest[passages])
 
+    repetitive = (n_covered > MAX_COVERED * n_words) | (n_long > MAX_LONG_COVERED * n_words) | (most > MAX_LONGEST)
     failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
     return {
         "n_words": n_words,
@@ -136,7 +142,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_dup_lines": n_dup_lines,
         "n_repeat_words": n_repeat,
         "base_failed": failed,
-        "kept": ~failed & (n_covered <= MAX_COVERED * n_words) & (most <= MAX_LONGEST * n_words),
+        "kept": ~failed & ~repetitive,
         "n_covered_words": n_covered,
         "longest_repeat": most,
     }

@@ -45,6 +45,22 @@ def test_longest_repeats_against_all_pairs():
     assert got.tolist() == want
 
 
+def test_pasted_sections_fail_at_any_length():
+    def text(n_words, section, phrase=0):
+        """Made-up text of ``n_words`` words, all different but for a section pasted twice and a phrase used three times."""
+        words = [f"w{i}" for i in range(n_words)]
+        words[n_words - section :] = words[:section]
+        for at in (n_words // 3, n_words // 2):
+            words[at : at + phrase] = words[section : section + phrase]
+        return " ".join(words)
+
+    pasted = [text(10_000, 1_900), text(10_000, 600), text(20_000, 201), text(1_000, 60), text(200, 16)]
+    ordinary = [text(10_000, 0), text(20_000, 150), text(1_000, 0, 13), text(150, 13)]
+    found = repetition.measure(pa.array(pasted + ordinary))
+    assert not found["base_failed"].any()
+    assert found["kept"].tolist() == [False] * len(pasted) + [True] * len(ordinary)
+
+
 def test_marginals_against_all_labellings():
     good, together, bounds = np.random.default_rng(0).normal(size=9), 0.7, np.array([0, 1, 5, 9])
     chance, like = line_quality.marginals(good, together, bounds)
