@@ -219,6 +219,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     together; rows with a null id take part, but never name a component
     unless all its ids are null. Other columns are ignored.
     """
+    return _rooted_groups(docs, shingle_words, percent).drop("root")
+
+
+def _rooted_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rows of :func:`near_duplicate_groups` with ``root``, which names a group even where ids are null or repeated.
+
+    It is null for documents without shingles.
+    """
     rows = keyed(docs)
     sketches = materialize(_sketch(rows, shingle_words), "sketches")
     nodes = (
@@ -251,12 +259,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     placed = nodes.select("node", "low").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = placed.groupBy("root").agg(F.min("low").alias("component"))
-    owners = placed.join(lowest, "root").select("node", "component")
+    owners = placed.join(lowest, "root").select("node", "component", "root")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component"))
     return (
         sketches.drop("registers")
         .join(owners, "node", "left")
-        .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
+        .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), "root")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
@@ -264,16 +272,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest id.
 
-    Documents without shingles form no groups and stay, as do those of groups
-    in which no document has an id; of rows equal in id and text one stays.
+    Groups are told apart by their texts, so unrelated documents that share an
+    id both stay, and of near copies without any id one stays. Documents
+    without shingles form no groups and stay; of rows equal in id and text one
+    stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, percent)
+    groups = _rooted_groups(docs, shingle_words, percent)
     owner = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    grouped = (F.col("n_shingles") > 0) & F.col("component_id").isNotNull()
-    alone = F.when(~grouped, F.struct(owner.alias("owner"), F.col("text_hash")))
+    alone = F.when(F.col("root").isNull(), F.struct(owner.alias("owner"), F.col("text_hash")))
     chosen = (
         groups.where("kept")
-        .groupBy(F.when(grouped, F.col("component_id")).alias("component"), alone.alias("alone"))
+        .groupBy("root", alone.alias("alone"))
         .agg(F.min(F.struct(owner.alias("_owner"), F.col("text_hash").alias("_hash"))).alias("one"))
     )
     rows = keyed(docs, carry=True).withColumn("owner", owner)
