@@ -8,6 +8,8 @@ an earlier record's are written as revisits and hold no block of their own.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _RECORD_ID = "<urn:page:"
 
 
-def _header(record_type: Column, page_id: Column, url: Column, sha1: Column, length: Column, refers_to: Column) -> Column:
+def _header(record_type: Column, page_id: Column, url: Column, sha1: Column, length: Column, refers_to: Column, date: str) -> Column:
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
@@ -26,6 +28,7 @@ def _header(record_type: Column, page_id: Column, url: Column, sha1: Column, len
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", record_type),
         line("WARC-Record-ID", F.concat(F.lit(_RECORD_ID), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))),
+        line("WARC-Date", F.lit(date)),
         F.when(url.isNotNull(), line("WARC-Target-URI", F.regexp_replace(url, "[\r\n]+", " "))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1)),
         F.when(refers_to.isNotNull(), F.concat(
@@ -47,8 +50,10 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
     null html is an empty payload, a null url leaves its header out, and rows
     with a null page_id only count as the response where no other row holds
     the payload. Repeated rows give repeated records. An equal digest with
-    different bytes stops the job.
+    different bytes stops the job. Pages carry no time of capture, so all
+    records are dated with the time of this call.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     records = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), body.alias("payload"))
     records = records.withColumn("sha256", F.unhex(F.sha2("payload", 256))).withColumn("length", F.octet_length("payload").cast("long"))
@@ -69,7 +74,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
     refers_to = F.when(F.col("owner").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("owner")), F.col("owner"))
     kind = F.when(F.col("refers_to").isNotNull(), "revisit").otherwise("response")
     joined.withColumn("refers_to", refers_to).select(
-        _header(kind, F.col("page_id"), F.col("url"), F.col("sha1"), F.col("length"), F.col("refers_to")).alias("header"),
+        _header(kind, F.col("page_id"), F.col("url"), F.col("sha1"), F.col("length"), F.col("refers_to"), date).alias("header"),
         "sha256",
     ).write.parquet(f"{folder}/headers")
 
@@ -85,25 +90,31 @@ def _page(column: Column) -> Column:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: page_id, payload_bytes, payload_digest, record_type and refers_to.
 
-    Types and references come from the stored headers, size and digest from
-    the stored payload bytes. Each payload is digested once, before its
-    records join it. A record whose header names another digest than its
-    payload has stops the job.
+    All columns are read from the rebuilt records: types and references from
+    their headers, size and digest from the block behind the header, or for a
+    revisit from the payload it stands for. A record whose header names
+    another digest than these bytes have stops the job.
     """
-    stored = spark.read.parquet(f"{folder}/payloads").select(
-        "sha256", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
-    )
-    headers = spark.read.parquet(f"{folder}/headers").select(
-        "sha256",
-        _page(_field("WARC-Record-ID")).alias("page_id"),
+    head = F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1)
+    parsed = read_records(spark, folder).withColumn("header", head).select(
+        "page_id",
+        "record",
+        "payload",
+        (F.octet_length("header") + 5).alias("start"),
+        _field("Content-Length").cast("int").alias("length"),
         _field("WARC-Type").alias("record_type"),
         _page(_field("WARC-Refers-To")).alias("refers_to"),
         F.regexp_extract("header", "(?m)^WARC-Payload-Digest: sha1:([0-9a-f]+)", 1).alias("named"),
     )
-    digest = F.when(F.col("named") == F.col("payload_digest"), F.col("payload_digest")).otherwise(
-        F.raise_error("a stored payload differs from its record's digest").cast("string")
+    block = F.substring("record", F.col("start"), F.col("length"))
+    body = F.when(F.col("record_type") == "response", block).otherwise(F.col("payload"))
+    found = parsed.select(
+        "page_id", F.octet_length(body).cast("long").alias("payload_bytes"), F.sha1(body).alias("found"), "named", "record_type", "refers_to"
+    )
+    digest = F.when(F.col("named") == F.col("found"), F.col("found")).otherwise(
+        F.raise_error("a record's payload differs from the digest in its header").cast("string")
     )
-    return headers.join(stored, "sha256").select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
+    return found.select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

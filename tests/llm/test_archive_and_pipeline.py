@@ -1,6 +1,10 @@
 import os
+import re
 from hashlib import sha1
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from supplyscope.llm import jobs, warc_store
 from supplyscope.session import work_folder
@@ -22,11 +26,24 @@ def test_archive_round_trip(spark):
         head, _, rest = bytes(r.record).partition(b"\r\n\r\n")
         fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
         assert head.startswith(b"WARC/1.1\r\n") and b"X" not in fields
+        assert re.fullmatch(rb"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields[b"WARC-Date"])
         block = rest[: int(fields[b"Content-Length"])]
         assert rest[len(block) :] == b"\r\n\r\n"
         assert block == (bytes(r.payload) if fields[b"WARC-Type"] == b"response" else b"")
 
 
+def test_archive_index_reads_the_rebuilt_records(spark):
+    folder, damaged = work_folder(spark, "test_archive"), work_folder(spark, "test_archive")
+    warc_store.write_archive(spark.createDataFrame([(1, "u", "<p>invented</p>")], "page_id long, url string, html string"), folder)
+    spark.read.parquet(f"{folder}/payloads").write.parquet(f"{damaged}/payloads")
+    # made up for this test: a header that cuts its record short
+    short = F.regexp_replace("header", "Content-Length: 15", "Content-Length: 9").alias("header")
+    spark.read.parquet(f"{folder}/headers").select(short, "sha256").write.parquet(f"{damaged}/headers")
+    assert warc_store.read_index(spark, folder).count() == 1
+    with pytest.raises(Exception, match="differs from the digest"):
+        warc_store.read_index(spark, damaged).collect()
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = docs
