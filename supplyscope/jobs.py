@@ -31,17 +31,17 @@ from supplyscope.plans import refresh as P
 from supplyscope.plans import reports as Q
 from supplyscope.plans.analytics import VendorTables, build_brand_rows, build_vendor_tables
 from supplyscope.session import materialize, work_folder
-from supplyscope.sources.inputs import INPUT_TABLES, read_input
+from supplyscope.sources.inputs import INPUT_TABLES, first_available_input
 from supplyscope.streaming import summaries as ST
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_input(spark, data_dir, table, keep_order=(table == "purchase_prices"))
+    return first_available_input(spark, table, [data_dir], keep_order=(table == "purchase_prices"))
 
 
 def raw_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The six raw inputs of ``data_dir`` (``parquet`` or ``csv``), read by column name and checked."""
-    return {t: read_input(spark, data_dir, t, fmt=fmt, keep_order=(t == "purchase_prices")) for t in INPUT_TABLES}
+    return {t: first_available_input(spark, t, [data_dir], fmt=fmt, keep_order=(t == "purchase_prices")) for t in INPUT_TABLES}
 
 
 def _vendor_tables(spark: SparkSession, data_dir: str) -> VendorTables:
@@ -377,13 +377,13 @@ def ad_hoc_sql_over_published_tables(spark: SparkSession, data_dir: str) -> Data
 
 def raw_input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input column: rows, null or blank values and unparseable values."""
-    inputs = {t: read_input(spark, data_dir, t) for t in INPUT_TABLES}
+    inputs = {t: first_available_input(spark, t, [data_dir]) for t in INPUT_TABLES}
     return QC.raw_input_quality_report(inputs)
 
 
 def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly repeated rows in each raw input."""
-    inputs = {t: read_input(spark, data_dir, t) for t in INPUT_TABLES}
+    inputs = {t: first_available_input(spark, t, [data_dir]) for t in INPUT_TABLES}
     return QC.repeated_row_report(inputs)
 
 
@@ -392,7 +392,7 @@ def vendor_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return QC.vendor_name_conflicts(
         _read(spark, data_dir, "purchases"),
         _read(spark, data_dir, "store_sales"),
-        read_input(spark, data_dir, "purchase_prices"),
+        first_available_input(spark, "purchase_prices", [data_dir]),
         _read(spark, data_dir, "vendor_invoices"),
     )
 
@@ -405,7 +405,7 @@ def invoice_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 def purchase_sales_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys bought only, sold only, both, and without a price entry, per vendor."""
     return RC.purchase_sales_key_coverage(
-        _read(spark, data_dir, "purchases"), _read(spark, data_dir, "store_sales"), read_input(spark, data_dir, "purchase_prices")
+        _read(spark, data_dir, "purchases"), _read(spark, data_dir, "store_sales"), first_available_input(spark, "purchase_prices", [data_dir])
     )
 
 
@@ -454,7 +454,7 @@ def approx_top_revenue_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_brand_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors linked, directly or through others, by listing the same brand."""
-    return G.connected_vendor_groups(read_input(spark, data_dir, "purchase_prices"))
+    return G.connected_vendor_groups(first_available_input(spark, "purchase_prices", [data_dir]))
 
 
 def vendor_segment_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ Inputs may be Parquet (one file or folder per table) or CSV with a header.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -142,14 +143,17 @@ def read_input(
     table: str,
     fmt: str = "parquet",
     keep_order: bool = False,
+    file_name: str | None = None,
 ) -> DataFrame:
     """Read one raw input by name, check its columns and cast declared types.
 
+    ``file_name`` is the file's name without its ending, if it isn't the table's.
+
     With ``keep_order`` the result carries ``_order``, a sortable position of
     each row in table order (file path, then position in the file), taken at
     the scan so it does not depend on how the rows are later partitioned.
     """
-    path = input_path(data_dir, table, fmt)
+    path = input_path(data_dir, file_name or table, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
         if keep_order:
@@ -211,17 +215,28 @@ def first_available_input(
     fmt: str = "parquet",
     keep_order: bool = False,
 ) -> DataFrame:
-    """Read ``table`` from the first of ``data_dirs`` that holds it.
+    """Read ``table`` from the first of ``data_dirs`` that holds it, or else its sample.
 
     Locations are tried in order (for instance the full extract, then a
-    curated copy, then a sample); an error names every location tried.
+    curated copy). If none has the table, ``<table>_sample`` is looked for in
+    the same order, as ``fmt`` and as CSV, and its use is logged as a warning.
+    An error names every path tried.
     """
+    data_dirs = list(data_dirs)
+    sample = f"{table}_sample"
+    places = [(data_dir, table, fmt) for data_dir in data_dirs]
+    places += [(data_dir, sample, kind) for data_dir in data_dirs for kind in dict.fromkeys((fmt, "csv"))]
     tried = []
-    for data_dir in data_dirs:
+    for data_dir, name, kind in places:
+        path = input_path(data_dir, name, kind)
         try:
-            return read_input(spark, data_dir, table, fmt, keep_order)
+            found = read_input(spark, data_dir, table, kind, keep_order, name)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            tried.append(input_path(data_dir, table, fmt))
+            tried.append(path)
+            continue
+        if name == sample:
+            logging.getLogger(__name__).warning("%s: only a sample was found, reading %s", table, path)
+        return found
     raise FileNotFoundError(f"{table}: not found in {', '.join(tried) or 'no location'}")

@@ -147,6 +147,17 @@ def test_first_available_location_is_used(spark, small_dir, scratch):
         first_available_input(spark, "vendor_invoices", [os.path.join(scratch, "missing")])
 
 
+def test_jobs_fall_back_to_samples(spark, small_dir, scratch):
+    from supplyscope import jobs
+
+    full = spark.read.parquet(f"{small_dir}/vendor_invoices.parquet")
+    full.write.option("header", True).option("escape", '"').csv(f"{scratch}/vendor_invoices_sample.csv")
+    want = jobs.vendor_freight(spark, small_dir).collect()
+    assert want and sorted(jobs.vendor_freight(spark, scratch).collect(), key=str) == sorted(want, key=str)
+    full.limit(0).write.parquet(f"{scratch}/vendor_invoices.parquet")
+    assert not jobs.vendor_freight(spark, scratch).collect()  # a table goes before its sample
+
+
 def test_vendor_groups_on_a_long_chain(spark):
     # Made up for the test: vendors 1..40 linked in a chain through shared brands, in scrambled order.
     import random
