@@ -11,10 +11,12 @@ from supplyscope.llm import (
     decontamination,
     line_dedup,
     line_quality,
+    merkle,
     repetition,
     sentencepiece_codec,
     token_store,
     toxicity,
+    vector_codes,
     warc_store,
 )
 from supplyscope.llm.near_duplicates import near_duplicate_groups
@@ -116,3 +118,30 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 100-byte string that occurs earlier and report what is left of each document."""
     kept = remove_repeated_bytes(_read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all vectors to one byte per part and report each one's code and error."""
+    vectors = _read(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit(vectors)
+    codes = vector_codes.with_label_error(vector_codes.compress(vectors, codebooks))
+    digest = F.lit(codebooks.digest if codebooks else "")
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against one digest of the whole table, with every seventh one altered for a trial.
+
+    The trial adds 1 to n_chars where 7 divides the checksum of the id, so
+    verification must fail for exactly those documents (but for nulls).
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.col("n_chars") + F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0)
+    found = merkle.row_digest([altered if c == "n_chars" else F.col(c) for c in columns])
+    docs = _read(spark, data_dir, "documents").select(*columns, found.alias("found"))
+    proved = merkle.manifest(docs, columns, "lang", "doc_id", carry=["found"])
+    proved = proved.withColumn("folded_root", merkle.fold(F.col("found"), F.col("path")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
