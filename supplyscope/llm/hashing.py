@@ -6,20 +6,23 @@ import numpy as np
 
 from supplyscope.llm.rows import BLANKS
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power_table(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``n``; grown by doubling and kept."""
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        size = 1 << max(16, int(n - 1).bit_length())
-        table = np.full(size, base, np.uint64)
-        table[0] = 1
-        table = np.multiply.accumulate(table)
-        _powers[base] = table
+#: Two primes below 2**32, whose products fit in 64 bits, and the base of the powers that weigh each byte.
+_PRIMES = (4294967291, 4294967279)
+_BASE = 0x9E3779B1
+_powers: dict[tuple[int, int], np.ndarray] = {}
+
+
+def _rest(x: np.ndarray, prime: int) -> np.ndarray:
+    """``x`` modulo ``prime``; division by a constant is much faster than the remainder operator."""
+    return x - x // np.uint64(prime) * np.uint64(prime)
+
+
+def _power_table(base: int, prime: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo ``prime`` for i below ``n``; grown by doubling and kept."""
+    table = _powers.get((base, prime), np.ones(1, np.uint64))
+    while len(table) < n:
+        table = np.concatenate((table, _rest(table * np.uint64(pow(base, len(table), prime)), prime)))
+    _powers[base, prime] = table
     return table[:n]
 
 
@@ -35,18 +38,26 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF
 
 
 class SpanHashes:
-    """Hashes of any spans of one byte array; equal spans have equal hashes wherever they lie."""
+    """Hashes of any spans of one byte array; equal spans have equal hashes wherever they lie.
+
+    A span is a polynomial modulo two primes. Modulo a power of two, as plain
+    64-bit arithmetic gives it, some regular strings would collide for every base.
+    """
 
     def __init__(self, data: np.ndarray) -> None:
         n = len(data)
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data] * _power_table(_BASE, n), out=self.sums[1:])
-        self.inverse = _power_table(_INVERSE, n + 1)
+        self.parts = []
+        for prime in _PRIMES:
+            sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(_rest((BYTE_CODES[data] >> np.uint64(32)) * _power_table(_BASE, prime, n), prime), out=sums[1:])
+            self.parts.append((prime, _rest(sums, prime), _power_table(pow(_BASE, -1, prime), prime, n + 1)))
 
     def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The hash of each span ``[start, stop)``; its length counts too."""
-        raw = (self.sums[stops] - self.sums[starts]) * self.inverse[starts]
-        return mix(raw + (stops - starts).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
+        high, low = (
+            _rest(_rest(sums[stops] + np.uint64(prime) - sums[starts], prime) * inverse[starts], prime) for prime, sums, inverse in self.parts
+        )
+        return mix((high << np.uint64(32) | low) + (stops - starts).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
 _IS_BLANK = np.zeros(256, bool)

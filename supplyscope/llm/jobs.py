@@ -19,6 +19,7 @@ from supplyscope.llm import (
     vector_codes,
     warc_store,
 )
+from supplyscope.llm.jaccard_join import similar_documents
 from supplyscope.llm.near_duplicates import near_duplicate_groups
 from supplyscope.llm.repeated_bytes import remove_repeated_bytes
 from supplyscope.llm.rows import share_package
@@ -114,6 +115,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to 80 percent or more, with no link missed."""
+    return similar_documents(_read(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 100-byte string that occurs earlier and report what is left of each document."""
     kept = remove_repeated_bytes(_read(spark, data_dir, "documents"))

@@ -2,19 +2,15 @@
 
 A document is the set of its word shingles. Each sketch register keeps the
 smallest of exponentially distributed hashes of the set, on a truncated
-logarithmic scale; registers of a union are the larger of the parts'. Bands of
-registers bring documents with similar sets together. Inside such a group the
-likelihood of two sketches, given the set sizes, says whether a pair can reach
-the threshold, and the full sets decide.
-
-Documents with equal sets are one node throughout. Groups larger than a task
-should hold are cut into blocks, and every pair of blocks is compared, so no
-link is lost and no task grows with the group.
+logarithmic scale; registers of a union are the larger of the parts'. Documents
+that agree in a band of registers meet in a bucket. There the likelihood of two
+sketches, given the set sizes, says whether a pair can reach the threshold, and
+the full sets decide. Documents with equal sets are one node throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -22,53 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyscope.llm.components import connect
-from supplyscope.llm.hashing import SpanHashes, ascii_lower_bytes, mix, word_spans
-from supplyscope.llm.rows import flat_bytes, keyed, ranges, restored, slices
+from supplyscope.llm.hashing import mix
+from supplyscope.llm.linking import confirmed_groups
+from supplyscope.llm.rows import keyed, restored, slices
+from supplyscope.llm.shingles import components, set_nodes, shingle_sets, texts_of
 from supplyscope.session import materialize
 
-#: Registers per band and number of bands: at a similarity of 0.8 one pair in 300,000 shares no band.
-BAND_REGISTERS, BANDS = 5, 32
-REGISTERS = BAND_REGISTERS * BANDS
+#: Registers lie in a grid whose rows and columns are bands: each register serves two.
+#: At a similarity of 0.85 one pair in a million shares no band; at 0.3 one in a hundred shares any.
+BAND_REGISTERS, GRID_ROWS = 7, 24
+REGISTERS = BAND_REGISTERS * GRID_ROWS
+#: Bands tried first; they connect most near copies, so that later bands hold few open groups.
+FIRST_BANDS = 8
 #: Ratio between neighbouring register values, and rate of the exponential hashes.
 BASE, RATE = 1.001, 20.0
 #: Standard errors below the threshold at which an estimate rules a pair out.
 MARGIN = 5.0
-#: Documents and shingles that a block of a group holds on average.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2000, 1_000_000
 
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
-_PLACES = mix(np.arange(1000, 1064, dtype=np.uint64))
-
-
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of each text's distinct shingles in one array, and where each text starts.
-
-    Words are runs of characters other than blanks, A-Z lower-cased. A text of
-    fewer than ``width`` words, but not none, is one shingle.
-    """
-    data, at = flat_bytes(texts)
-    data = ascii_lower_bytes(data)
-    starts, stops, bounds = word_spans(data, at)
-    words = SpanHashes(data).of(starts, stops)
-    n_words = np.diff(bounds)
-    counts = np.where(n_words > 0, np.maximum(1, n_words - width + 1), 0)
-    first = ranges(bounds[:-1], counts)
-    end = np.repeat(bounds[1:], counts)
-    shingles = np.zeros(len(first), np.uint64)
-    for k in range(width):
-        inside = first + k < end
-        place = np.minimum(first + k, max(0, len(words) - 1))
-        shingles += np.where(inside, mix(words[place] + _PLACES[k]), np.uint64(0))
-    shingles = mix(shingles)
-    ends = np.cumsum(counts)
-    for a, b in zip((ends - counts).tolist(), ends.tolist()):
-        shingles[a:b].sort()
-    new = np.ones(len(shingles), bool)
-    new[1:] = shingles[1:] != shingles[:-1]
-    new[(ends - counts)[counts > 0]] = True
-    kept = np.concatenate(([0], np.cumsum(new)))
-    return shingles[new], np.concatenate(([0], kept[ends]))
+_BANDS = mix(np.arange(5000, 5000 + 2 * GRID_ROWS, dtype=np.uint64))
 
 
 def registers(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -103,110 +71,51 @@ def can_reach(threshold: float, own: np.ndarray, n: int, others: np.ndarray, siz
     return possible & (slope >= 0)
 
 
-def link_sets(shingles: np.ndarray, bounds: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
-    """For each non-empty set of a block the first set that it is linked with, directly or through others.
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """A hash of each band's registers, one row per sketch."""
+    by_row = sketches.reshape(-1, GRID_ROWS, BAND_REGISTERS)
+    by_column = sketches.reshape(-1, BAND_REGISTERS, GRID_ROWS).transpose(0, 2, 1)
+    keys = np.broadcast_to(_BANDS, (len(sketches), 2 * GRID_ROWS))
+    for k in range(BAND_REGISTERS):
+        keys = mix(keys + np.concatenate((by_row[:, :, k], by_column[:, :, k]), axis=1).astype(np.uint64))
+    return keys.view(np.int64)
 
-    Sets are linked if 100 times their intersection is at least ``percent``
-    times their union. Each set is compared with those not linked yet.
-    """
-    sizes = np.diff(bounds)
-    n = len(sizes)
-    root = np.full(n, -1)
-    codes = np.unique(shingles, return_inverse=True)[1]
-    marked = np.zeros(len(codes) + 1, bool)
-    least = percent / 100 - MARGIN * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
-    rest = np.arange(n)
-    while len(rest):
-        first, rest = rest[0], rest[1:]
-        root[first], queue = first, [first]
-        while queue and len(rest):
-            hub = queue.pop()
-            close = np.minimum(sizes[rest], sizes[hub]) * 100 >= percent * np.maximum(sizes[rest], sizes[hub])
-            some = np.flatnonzero(close)
-            some = some[can_reach(least, sketches[hub], sizes[hub], sketches[rest[some]], sizes[rest[some]])]
-            if not len(some):
-                continue
-            own = codes[bounds[hub] : bounds[hub + 1]]
-            marked[own] = True
-            tried = rest[some]
-            shared = np.add.reduceat(
-                marked[codes[ranges(bounds[tried], sizes[tried])]], np.cumsum(sizes[tried]) - sizes[tried], dtype=np.int64
-            )
-            marked[own] = False
-            linked = 100 * shared >= percent * (sizes[hub] + sizes[tried] - shared)
-            root[tried[linked]] = first
-            queue += tried[linked].tolist()
-            rest = np.delete(rest, some[linked])
-    return root
+
+def _screen(percent: int):
+    """Rule out pairs whose estimated similarity lies well below ``percent`` hundredths."""
+    wanted = percent / 100
+    least = wanted - MARGIN * np.sqrt(wanted * (1 - wanted) / REGISTERS)
+
+    def screen(sketches: list[bytes], sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        table = np.frombuffer(b"".join(sketches), "<u2").reshape(-1, REGISTERS)
+        return lambda hub, others: can_reach(least, table[hub], sizes[hub], table[others], sizes[others])
+
+    return screen
 
 
 def _sketch(rows: DataFrame, width: int) -> DataFrame:
-    """Per document its set size, a digest of its set (null if empty) and its registers."""
+    """Per document its set size, a digest of its set (null if empty), its registers and its bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             shingles, bounds = shingle_sets(part.column("text"), width)
-            sizes = np.diff(bounds)
-            found = iter(registers(shingles, bounds))
-            digests, sketches = [], []
+            found = registers(shingles, bounds)
+            own = iter(zip(found, band_keys(found)))
+            columns = [], [], []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                digests.append(blake2b(shingles[a:b].tobytes(), digest_size=16).digest() if b > a else None)
-                sketches.append(next(found).tobytes() if b > a else None)
+                sketch, bands = next(own) if b > a else (None, None)
+                digest = blake2b(shingles[a:b].tobytes(), digest_size=16).digest() if b > a else None
+                for column, value in zip(columns, (digest, sketch if sketch is None else sketch.tobytes(), bands)):
+                    column.append(value)
+            types = pa.binary(), pa.binary(), pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"),
-                    part.column("text_hash"),
-                    pa.array(sizes),
-                    pa.array(digests, pa.binary()),
-                    pa.array(sketches, pa.binary()),
-                ],
-                ["doc_id", "text_hash", "n_shingles", "node", "registers"],
+                [part.column("doc_id"), part.column("text_hash"), pa.array(np.diff(bounds)), *(pa.array(c, t) for c, t in zip(columns, types))],
+                ["doc_id", "text_hash", "n_shingles", "node", "sketch", "bands"],
             )
 
     return rows.select("doc_id", "text_hash", "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, node binary, registers binary"
-    )
-
-
-def _candidate_groups(nodes: DataFrame) -> DataFrame:
-    """Nodes that share a band with others, directly or through others: node and root (the group)."""
-    width = 2 * BAND_REGISTERS
-    band = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width)))
+        run, "doc_id long, text_hash long, n_shingles long, node binary, sketch binary, bands array<long>"
     )
-    keys = nodes.select("node", F.explode(band).alias("band"))
-    hubs = keys.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
-    return connect(keys.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-
-
-def _compare_blocks(width: int, percent: int):
-    """Confirm links inside each block of a sorted stream of members."""
-
-    def compare(group: list[dict]) -> Iterator[tuple[bytes, bytes]]:
-        group = list({row["node"]: row for row in group}.values())
-        if len(group) < 2:
-            return
-        shingles, bounds = shingle_sets(pa.array([row["text"] for row in group], pa.large_string()), width)
-        sketches = np.frombuffer(b"".join(row["registers"] for row in group), "<u2").reshape(-1, REGISTERS)
-        for i, first in enumerate(link_sets(shingles, bounds, sketches, percent).tolist()):
-            if i != first:
-                yield group[i]["node"], group[first]["node"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, block = [], None
-        found: list[tuple[bytes, bytes]] = []
-        for part in slices(batches):
-            for row in part.to_pylist():
-                if row["block"] != block:
-                    found += compare(group)
-                    group, block = [], row["block"]
-                group.append(row)
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.binary()) for k in (0, 1)], ["a", "b"])
-            found = []
-        found += compare(group)
-        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.binary()) for k in (0, 1)], ["a", "b"])
-
-    return run
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -229,44 +138,12 @@ def _rooted_groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
     """
     rows = keyed(docs)
     sketches = materialize(_sketch(rows, shingle_words), "sketches")
-    nodes = (
-        sketches.where("node is not null")
-        .groupBy("node")
-        .agg(
-            F.min("doc_id").alias("low"),
-            F.min(F.struct("doc_id", "text_hash")).alias("one"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("registers").alias("registers"),
-        )
-    )
-    groups = _candidate_groups(nodes)
-    members = groups.union(groups.select("root", "root").distinct())
-    sizes = members.join(nodes.select("node", "n_shingles"), "node").groupBy("root").agg(
-        F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("load")
-    )
-    members = (
-        members.join(sizes, "root")
-        .withColumn("blocks", F.ceil("load").cast("int"))
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
-    )
-    placed = members.join(nodes.select("node", "registers", "one.*"), "node")
-    text = rows.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    with_text = placed.join(text, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
-    blocks = with_text.select("block", "node", "registers", "text").repartition("block").sortWithinPartitions("block")
-    links = connect(blocks.mapInArrow(_compare_blocks(shingle_words, percent), "a binary, b binary"))
-
-    placed = nodes.select("node", "low").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = placed.groupBy("root").agg(F.min("low").alias("component"))
-    owners = placed.join(lowest, "root").select("node", "component", "root")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component"))
-    return (
-        sketches.drop("registers")
-        .join(owners, "node", "left")
-        .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), "root")
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    )
+    nodes = set_nodes(sketches)
+    buckets = nodes.select("node", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "bucket"))
+    buckets = buckets.select("node", "size", "bucket", (F.col("band") >= FIRST_BANDS).cast("int").alias("turn"))
+    groups = confirmed_groups(buckets, lambda wanted: texts_of(nodes.drop("bands"), rows, wanted).select("node", "sketch", "text"), shingle_words, percent, _screen(percent))
+    found = components(sketches.drop("sketch", "bands"), nodes, groups)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
