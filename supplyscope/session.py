@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "supplyscope") -> SparkSession:
@@ -62,9 +63,15 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     The result is a plain Parquet scan: its lineage starts at the written
     files, so later stages that reuse it survive the loss of executors
     without recomputing the whole chain, and the optimizer sees its real
-    size when choosing join strategies. Each call writes a new folder.
+    size when choosing join strategies. Each call writes a new folder. The
+    shuffle files behind it are freed at once, as nothing reads them again.
     """
     spark = df.sparkSession
     path = work_folder(spark, f"materialized/{purpose}")
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
     return spark.read.parquet(path)
