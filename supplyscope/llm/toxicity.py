@@ -140,8 +140,8 @@ def train(docs: DataFrame, labels: DataFrame, may_train: Column, rows: int = TRA
     return fit(own, found.column("label").to_numpy())
 
 
-def score(docs: DataFrame, model: LinearModel) -> DataFrame:
-    """``docs`` with the column score (0 to 1, higher: likelier toxic), which replaces one of that name.
+def score(docs: DataFrame, model: LinearModel, name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name`` (0 to 1, higher: likelier toxic), which replaces one of that name.
 
     Null and empty texts have no n-grams and get the score of the constant alone.
     """
@@ -152,4 +152,4 @@ def score(docs: DataFrame, model: LinearModel) -> DataFrame:
         parts = [shared.value.score(part.column("text")) for part in slices(iter([batch]))]
         return pa.array(np.concatenate(parts) if parts else np.empty(0))
 
-    return docs.withColumn("score", F.arrow_udf(run, DoubleType())(F.col("text").cast("string")))
+    return docs.withColumn(name, F.arrow_udf(run, DoubleType())(F.col("text").cast("string")))

@@ -19,6 +19,17 @@ MIN_REVISIT_BYTES = 1000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_ID = "<urn:page:"
 
+#: Control characters and line separators, which would break a header line.
+_BREAKS = [chr(c) for c in (*range(32), *range(127, 160), 0x2028, 0x2029)]
+
+
+def _header_safe(url: Column) -> Column:
+    """``url`` with control characters and line separators percent-encoded."""
+    safe = url
+    for c in _BREAKS:
+        safe = F.replace(safe, F.lit(c), F.lit("".join(f"%{b:02X}" for b in c.encode())))
+    return F.when(url.rlike(r"[\x00-\x1F\x7F-\x{9F}\x{2028}\x{2029}]"), safe).otherwise(url)
+
 
 def _header(record_type: Column, page_id: Column, url: Column, sha1: Column, length: Column, refers_to: Column, date: str) -> Column:
     def line(name: str, value: Column) -> Column:
@@ -29,7 +40,7 @@ def _header(record_type: Column, page_id: Column, url: Column, sha1: Column, len
         line("WARC-Type", record_type),
         line("WARC-Record-ID", F.concat(F.lit(_RECORD_ID), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.lit(date)),
-        F.when(url.isNotNull(), line("WARC-Target-URI", F.regexp_replace(url, "[\r\n]+", " "))).otherwise(""),
+        F.when(url.isNotNull(), line("WARC-Target-URI", _header_safe(url))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1)),
         F.when(refers_to.isNotNull(), F.concat(
             line("WARC-Refers-To", F.concat(F.lit(_RECORD_ID), refers_to.cast("string"), F.lit(">"))),
@@ -47,7 +58,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
 
     Of records with equal payloads of at least ``min_revisit_bytes`` bytes the
     one with the largest page_id is the response and the others revisit it. A
-    null html is an empty payload, a null url leaves its header out, and rows
+    null html is an empty payload, a null url leaves its header out, line breaks
+    and control characters in a url are percent-encoded, and rows
     with a null page_id only count as the response where no other row holds
     the payload. Repeated rows give repeated records. An equal digest with
     different bytes stops the job. Pages carry no time of capture, so all
@@ -80,7 +92,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
 
 
 def _field(name: str) -> Column:
-    return F.regexp_extract("header", f"(?m)^{name}: ([^\r\n]*)", 1)
+    return F.regexp_extract("header", f"\r\n{name}: ([^\r\n]*)", 1)
 
 
 def _page(column: Column) -> Column:
@@ -104,7 +116,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
         _field("Content-Length").cast("int").alias("length"),
         _field("WARC-Type").alias("record_type"),
         _page(_field("WARC-Refers-To")).alias("refers_to"),
-        F.regexp_extract("header", "(?m)^WARC-Payload-Digest: sha1:([0-9a-f]+)", 1).alias("named"),
+        F.regexp_extract("header", "\r\nWARC-Payload-Digest: sha1:([0-9a-f]+)", 1).alias("named"),
     )
     block = F.substring("record", F.col("start"), F.col("length"))
     body = F.when(F.col("record_type") == "response", block).otherwise(F.col("payload"))

@@ -44,6 +44,22 @@ def test_archive_index_reads_the_rebuilt_records(spark):
         warc_store.read_index(spark, damaged).collect()
 
 
+def test_urls_cannot_forge_header_fields(spark):
+    # Made-up addresses that hold separators followed by header fields.
+    urls = [f"http://a/{c}WARC-Refers-To: <urn:page:9>{c}WARC-Payload-Digest: sha1:00" for c in "\u2028\u2029\x85\n\r\x0b"]
+    pages = spark.createDataFrame([(i, u, "<p>invented</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    folder = work_folder(spark, "test_archive")
+    warc_store.write_archive(pages, folder)
+    found = warc_store.read_index(spark, folder).collect()
+    assert len(found) == len(urls) and all(r.refers_to is None and r.record_type == "response" for r in found)
+
+
+def test_toxicity_stage_keeps_a_column_of_any_name(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("*", "777 AS score", "7 AS Toxicity")
+    kept = corpus_pipeline.drop_toxic_documents(spark, docs, small_dir)
+    assert kept.columns == docs.columns and kept.where("score = 777 AND Toxicity = 7").count() == kept.count() > 0
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = docs
