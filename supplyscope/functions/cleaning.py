@@ -24,8 +24,6 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 # Measures are parsed as exact decimals of up to 20 whole and 8 further
 # digits; their sums have room for ten more digits, and only results are rounded.
 MEASURE_TYPE = "decimal(28,8)"
-# Strings that are numbers, whatever their size.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 UNKNOWN_LABEL = "Unknown"
 UNCLASSIFIED_LABEL = "Unclassified"
@@ -46,17 +44,19 @@ def clean_label(c: Column | str, default: str = UNKNOWN_LABEL) -> Column:
     return F.when(stripped.isNull() | (stripped == ""), F.lit(default)).otherwise(stripped)
 
 
+def is_measure(c: Column | str) -> Column:
+    """Whether a string is a number that fits :data:`MEASURE_TYPE`."""
+    return _col(c).try_cast(MEASURE_TYPE).isNotNull()
+
+
 def parse_measure(c: Column | str) -> Column:
     """Exact decimal value of a measure string, 0 when missing or unparseable.
 
-    ``1e3`` reads as 1000; ``x``, ``NaN``, ``1,200``, ``12d`` and the empty
-    string read as 0. Negative values (returns) are kept. A number too large
-    for :data:`MEASURE_TYPE` stops the job rather than count as 0.
+    ``1e3`` reads as 1000; ``x``, ``NaN``, ``1,200``, ``12d``, the empty string
+    and numbers of more than 20 whole digits read as 0, and the input quality
+    report counts them. Negative values (returns) are kept.
     """
-    c = _col(c)
-    too_large = F.raise_error(F.concat(F.lit("measure out of range: "), c)).cast(MEASURE_TYPE)
-    fallback = F.when(c.rlike(NUMBER_PATTERN), too_large).otherwise(F.lit(0).cast(MEASURE_TYPE))
-    return F.coalesce(c.try_cast(MEASURE_TYPE), fallback)
+    return F.coalesce(_col(c).try_cast(MEASURE_TYPE), F.lit(0).cast(MEASURE_TYPE))
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """One job per query: ``job(spark, data_dir) -> DataFrame``.
 
-``data_dir`` is a folder holding the raw inputs as ``<table>.parquet``.
+``data_dir`` is a folder holding the raw inputs as ``<table>.parquet``, or
+several such folders separated by commas, searched in order.
 Each job reads only the inputs it needs, runs the operators and returns a
 DataFrame with the query's documented columns. Jobs that reuse the brand or
 vendor tables build them through :mod:`supplyscope.plans.analytics`, which
@@ -16,6 +17,7 @@ from supplyscope.operators import brand as B
 from supplyscope.operators import buying as BU
 from supplyscope.operators import forecast as FC
 from supplyscope.operators import graph as G
+from supplyscope.operators import monthly as M
 from supplyscope.operators import quality as QC
 from supplyscope.operators import reconciliation as RC
 from supplyscope.operators import rollups as R
@@ -35,13 +37,18 @@ from supplyscope.sources.inputs import INPUT_TABLES, first_available_input
 from supplyscope.streaming import summaries as ST
 
 
+def _folders(data_dir: str) -> list[str]:
+    """The folders that ``data_dir`` names, separated by commas, in the order they are searched."""
+    return [folder.strip() for folder in data_dir.split(",") if folder.strip()]
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return first_available_input(spark, table, [data_dir], keep_order=(table == "purchase_prices"))
+    return first_available_input(spark, table, _folders(data_dir), keep_order=(table == "purchase_prices"))
 
 
 def raw_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The six raw inputs of ``data_dir`` (``parquet`` or ``csv``), read by column name and checked."""
-    return {t: first_available_input(spark, t, [data_dir], fmt=fmt, keep_order=(t == "purchase_prices")) for t in INPUT_TABLES}
+    return {t: first_available_input(spark, t, _folders(data_dir), fmt=fmt, keep_order=(t == "purchase_prices")) for t in INPUT_TABLES}
 
 
 def _vendor_tables(spark: SparkSession, data_dir: str) -> VendorTables:
@@ -269,6 +276,12 @@ def three_way_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.three_way_ranking(materialize(_vendor_profit(spark, data_dir), "vendor_profit"))
 
 
+def monthly_vendor_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, tier and risk of every vendor at each month's end."""
+    tables = ("purchases", "store_sales", "purchase_prices", "vendor_invoices", "begin_inventory")
+    return M.monthly_vendor_review(*(_read(spark, data_dir, t) for t in tables))
+
+
 # ---------------------------------------------------------------- dashboard and figures
 
 
@@ -377,13 +390,13 @@ def ad_hoc_sql_over_published_tables(spark: SparkSession, data_dir: str) -> Data
 
 def raw_input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input column: rows, null or blank values and unparseable values."""
-    inputs = {t: first_available_input(spark, t, [data_dir]) for t in INPUT_TABLES}
+    inputs = {t: first_available_input(spark, t, _folders(data_dir)) for t in INPUT_TABLES}
     return QC.raw_input_quality_report(inputs)
 
 
 def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly repeated rows in each raw input."""
-    inputs = {t: first_available_input(spark, t, [data_dir]) for t in INPUT_TABLES}
+    inputs = {t: first_available_input(spark, t, _folders(data_dir)) for t in INPUT_TABLES}
     return QC.repeated_row_report(inputs)
 
 
@@ -392,7 +405,7 @@ def vendor_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return QC.vendor_name_conflicts(
         _read(spark, data_dir, "purchases"),
         _read(spark, data_dir, "store_sales"),
-        first_available_input(spark, "purchase_prices", [data_dir]),
+        first_available_input(spark, "purchase_prices", _folders(data_dir)),
         _read(spark, data_dir, "vendor_invoices"),
     )
 
@@ -405,7 +418,7 @@ def invoice_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 def purchase_sales_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys bought only, sold only, both, and without a price entry, per vendor."""
     return RC.purchase_sales_key_coverage(
-        _read(spark, data_dir, "purchases"), _read(spark, data_dir, "store_sales"), first_available_input(spark, "purchase_prices", [data_dir])
+        _read(spark, data_dir, "purchases"), _read(spark, data_dir, "store_sales"), first_available_input(spark, "purchase_prices", _folders(data_dir))
     )
 
 
@@ -454,7 +467,7 @@ def approx_top_revenue_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_brand_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors linked, directly or through others, by listing the same brand."""
-    return G.connected_vendor_groups(first_available_input(spark, "purchase_prices", [data_dir]))
+    return G.connected_vendor_groups(first_available_input(spark, "purchase_prices", _folders(data_dir)))
 
 
 def vendor_segment_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

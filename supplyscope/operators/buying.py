@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyscope.functions.cleaning import NUMBER_PATTERN, parse_measure
+from supplyscope.functions.cleaning import is_measure, parse_measure
 from supplyscope.functions.metrics import as_double, money
 
 
@@ -21,7 +21,7 @@ def purchase_price_overspend(purchases: DataFrame, prices: DataFrame) -> DataFra
     Both tables are reduced to one row per key before they are joined.
     """
     paid = (
-        purchases.where(F.col("Quantity").rlike(NUMBER_PATTERN) & F.col("Dollars").rlike(NUMBER_PATTERN))
+        purchases.where(is_measure("Quantity") & is_measure("Dollars"))
         .groupBy("VendorNumber", "Brand")
         .agg(money(F.sum(parse_measure("Quantity"))).alias("Units"), money(F.sum(parse_measure("Dollars"))).alias("PaidCost"))
     )

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyscope.functions.cleaning import DATE_PATTERN, MEASURE_TYPE, NUMBER_PATTERN, SPACE_CLASS, clean_label
+from supplyscope.functions.cleaning import DATE_PATTERN, SPACE_CLASS, clean_label, is_measure
 from supplyscope.sources.inputs import INPUT_COLUMNS, require_columns
 
 # Raw text columns that must parse as decimal numbers.
@@ -36,7 +36,7 @@ def _unparseable(name: str, c: Column, is_text: bool) -> Column:
         return F.lit(False)
     present = c.isNotNull() & ~c.rlike(BLANK_PATTERN)
     if name in MEASURE_COLUMNS:
-        return present & c.try_cast(MEASURE_TYPE).isNull() & ~c.rlike(NUMBER_PATTERN)
+        return present & ~is_measure(c)
     if name in DATE_COLUMNS:
         return present & ~(c.rlike(DATE_PATTERN) & c.try_cast("timestamp_ntz").isNotNull())
     return F.lit(False)

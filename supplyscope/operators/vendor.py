@@ -10,7 +10,7 @@ The scorecard needs ranks over all vendors; they come from
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,15 +95,15 @@ def vendor_stock(exposed: DataFrame) -> DataFrame:
     )
 
 
-def vendor_rollup(rows: DataFrame) -> DataFrame:
-    """One row per vendor (null is a vendor) from the brand rows.
+def vendor_rollup(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per vendor (null is a vendor), and per value of the columns ``by``, from the brand rows.
 
     Counts distinct brands and classes, sums money, units and stock, takes
     the vendor's invoice count once, and recomputes ratios from the sums.
     At vendor grain AllocatedFreight is the vendor's whole FreightCost when
     it was spread (non-null vendor with positive spend), else 0.
     """
-    agg = rows.groupBy("VendorNumber").agg(
+    agg = rows.groupBy(*by, "VendorNumber").agg(
         F.count_distinct("Brand").alias("BrandCount"),
         F.count_distinct("Classification").alias("CategoryCount"),
         F.sum("PurchaseQuantity").alias("PurchaseQuantity"),
@@ -130,6 +130,7 @@ def vendor_rollup(rows: DataFrame) -> DataFrame:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
     return agg.select(
+        *by,
         "VendorNumber",
         count("BrandCount"),
         count("CategoryCount"),
@@ -180,8 +181,9 @@ def vendor_scorecard(
     rollup: DataFrame,
     weights: Mapping[str, tuple[int, bool]] | None = None,
     ranges: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Score, dense rank and tier of every vendor.
+    """Score, dense rank and tier of every vendor, within each value of the columns ``by``.
 
     A metric's percentile rank is the mean 1-based position of the vendor's
     tie group divided by the vendor count n. The score is 100 x the weighted
@@ -190,33 +192,34 @@ def vendor_scorecard(
     are equal exactly, the rank is a dense rank of S, and tier edges are
     integer comparisons.
 
-    Output: VendorNumber, ScoreNumerator, VendorCount, PerformanceScore,
+    Output: ``by``, VendorNumber, ScoreNumerator, VendorCount, PerformanceScore,
     PerformanceRank, PerformanceTier.
     """
     weights = dict(weights or SCORE_WEIGHTS)
     metric_values = F.array(
         *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in weights]
     )
-    long = rollup.select("VendorNumber", F.explode(metric_values).alias("m")).select(
-        "VendorNumber", F.col("m.metric").alias("metric"), F.col("m.value").alias("value")
+    long = rollup.select(*by, "VendorNumber", F.explode(metric_values).alias("m")).select(
+        *by, "VendorNumber", F.col("m.metric").alias("metric"), F.col("m.value").alias("value")
     )
-    pos = value_positions(long, "value", by=["metric"], ranges=ranges)
+    pos = value_positions(long, "value", by=[*by, "metric"], ranges=ranges)
     asc = average_rank_numerator(descending=False)
     desc = average_rank_numerator(descending=True)
     term = F.lit(0)
     for metric, (w, descending) in weights.items():
         term = F.when(F.col("metric") == metric, F.lit(w) * (desc if descending else asc)).otherwise(term)
-    contributions = pos.select("metric", "value", "n", term.alias("contribution"))
+    contributions = pos.select(*by, "metric", "value", "n", term.alias("contribution"))
     scored = (
-        long.join(contributions, ["metric", "value"], "inner")
-        .groupBy("VendorNumber")
+        long.join(contributions, [*by, "metric", "value"], "inner")
+        .groupBy(*by, "VendorNumber")
         .agg(F.sum("contribution").alias("ScoreNumerator"), F.max("n").alias("VendorCount"))
     )
-    ranks = value_positions(scored, "ScoreNumerator", ranges=ranges).select(
-        "ScoreNumerator", dense_rank_desc().alias("PerformanceRank")
+    ranks = value_positions(scored, "ScoreNumerator", by=by, ranges=ranges).select(
+        *by, "ScoreNumerator", dense_rank_desc().alias("PerformanceRank")
     )
-    out = scored.join(ranks, "ScoreNumerator", "inner")
+    out = scored.join(ranks, [*by, "ScoreNumerator"], "inner")
     return out.select(
+        *by,
         "VendorNumber",
         F.col("ScoreNumerator").cast("bigint").alias("ScoreNumerator"),
         F.col("VendorCount").cast("bigint").alias("VendorCount"),

@@ -86,6 +86,9 @@ OPTIONAL_COLUMNS: dict[str, dict[str, str]] = {
 
 INPUT_TABLES: tuple[str, ...] = tuple(INPUT_COLUMNS)
 
+# Names under which exports of a table are found too.
+OTHER_NAMES: dict[str, tuple[str, ...]] = {"store_sales": ("sales",), "vendor_invoices": ("vendor_invoice",)}
+
 # Field values that spreadsheet and dataframe CSV exports write for a missing
 # value; they read as null.
 CSV_NULL_TOKENS: tuple[str, ...] = (
@@ -177,14 +180,14 @@ def read_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dic
 
 
 def read_text_csv(
-    spark: SparkSession, path: str, multiline: bool = False, _with_position: bool = False
+    spark: SparkSession, path: str, multiline: bool = True, _with_position: bool = False
 ) -> DataFrame:
     """CSV with a header, every field as text, missing-value tokens as null.
 
     Columns bind by header name, so extra or reordered columns are harmless.
-    A doubled quote inside a quoted field reads as one quote. ``multiline``
-    allows line breaks inside quoted fields at the price of unsplittable
-    files.
+    A doubled quote inside a quoted field reads as one quote, and quoted fields
+    may hold line breaks. Each file is then read by one task; for large files
+    known to hold none, turn ``multiline`` off to read them in parts.
     """
     df = (
         spark.read.option("header", True)
@@ -218,14 +221,15 @@ def first_available_input(
     """Read ``table`` from the first of ``data_dirs`` that holds it, or else its sample.
 
     Locations are tried in order (for instance the full extract, then a
-    curated copy). If none has the table, ``<table>_sample`` is looked for in
-    the same order, as ``fmt`` and as CSV, and its use is logged as a warning.
-    An error names every path tried.
+    curated copy), each under the table's name and :data:`OTHER_NAMES`. If none
+    has the table, a file of such a name with ``_sample`` behind it is looked
+    for in the same order, as ``fmt`` and as CSV, and its use is logged as a
+    warning. An error names every path tried.
     """
-    data_dirs = list(data_dirs)
-    sample = f"{table}_sample"
-    places = [(data_dir, table, fmt) for data_dir in data_dirs]
-    places += [(data_dir, sample, kind) for data_dir in data_dirs for kind in dict.fromkeys((fmt, "csv"))]
+    data_dirs, names = list(data_dirs), (table, *OTHER_NAMES.get(table, ()))
+    samples = [f"{name}_sample" for name in names]
+    places = [(data_dir, name, fmt) for data_dir in data_dirs for name in names]
+    places += [(data_dir, name, kind) for data_dir in data_dirs for name in samples for kind in dict.fromkeys((fmt, "csv"))]
     tried = []
     for data_dir, name, kind in places:
         path = input_path(data_dir, name, kind)
@@ -236,7 +240,7 @@ def first_available_input(
                 raise
             tried.append(path)
             continue
-        if name == sample:
+        if name in samples:
             logging.getLogger(__name__).warning("%s: only a sample was found, reading %s", table, path)
         return found
     raise FileNotFoundError(f"{table}: not found in {', '.join(tried) or 'no location'}")

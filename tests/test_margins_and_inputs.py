@@ -77,8 +77,8 @@ STOCK = {"purchase_prices", "begin_inventory", "end_inventory"}
     ],
 )
 def test_reports_read_only_the_inputs_they_need(spark, small_dir, monkeypatch, names, needed):
-    real, read = jobs.read_input, set()
-    monkeypatch.setattr(jobs, "read_input", lambda s, folder, table, **more: read.add(table) or real(s, folder, table, **more))
+    real, read = jobs.first_available_input, set()
+    monkeypatch.setattr(jobs, "first_available_input", lambda s, table, folders, **more: read.add(table) or real(s, table, folders, **more))
     for name in names:
         read.clear()
         getattr(jobs, name)(spark, small_dir)

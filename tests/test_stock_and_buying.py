@@ -82,12 +82,12 @@ def test_forecast_repeats_a_steady_week(spark):
     last = datetime(2025, 12, 28)
     # Vendor 1 sells as many units as the weekday's number, vendor 2 only once, vendor 3 long ago.
     days = [last - timedelta(days=k) for k in range(84)]
-    sold = [(1, str(d.isoweekday()), d) for d in days] + [(2, "8", last), (3, "5", last - timedelta(days=84)), (1, "9", None)]
+    sold = [(1, str(d.isoweekday()), d) for d in days] + [(2, "8", last), (3, "5", last - timedelta(days=84)), (1, "9", None), (1, "9", datetime(2052, 1, 1))]
     schema = "VendorNo long, SalesQuantity string, SalesDate timestamp_ntz"
-    got = vendor_demand_forecast(spark.createDataFrame(sold, schema)).collect()
+    got = vendor_demand_forecast(spark.createDataFrame(sold, schema), "2025-12-28").collect()
     first = [r for r in got if r.VendorNumber == 1]
     assert sorted(r.Day for r in first) == [date(2025, 12, 29) + timedelta(days=k) for k in range(28)]
-    assert all(r.ForecastUnits == r.Day.isoweekday() and (r.TestUnits, r.TestForecastUnits, r.TestErrorPct) == (112, 112, 0) for r in first)
+    assert all(r.ForecastUnits == r.Day.isoweekday() and (r.TestUnits, r.TestForecastUnits, r.TestErrorPct, r.IgnoredLines) == (112, 112, 0, 2) for r in first)
     second = [r for r in got if r.VendorNumber == 2]
     assert {(r.Day.isoweekday(), r.ForecastUnits) for r in second} == {(w, 1.0 if w == 7 else 0.0) for w in range(1, 8)}
     assert {(r.TestUnits, r.TestErrorPct) for r in second} == {(8, 100)} and len(got) == 56
