@@ -10,6 +10,10 @@ Commands:
   keeps its progress in ``--state`` and resumes from there.
 * ``sql STATEMENT OUTPUT_DIR [--show N] [--out PATH]`` runs an analyst's own
   statement over the tables published in ``OUTPUT_DIR``, without raw inputs.
+* ``reports OUTPUT_DIR RESULTS_DIR [--file SQL_FILE]`` runs a file of SQL
+  reports over published tables and saves each result as CSV.
+* ``load-csv INPUT_DIR OUTPUT_DIR`` goes from raw CSV files to published CSV
+  tables loaded as SQL tables, and shows their control totals.
 * ``list`` prints the available queries.
 
 The session comes from ``spark-submit``; ``--local N`` runs on a local
@@ -25,7 +29,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyscope import jobs
-from supplyscope.plans.refresh import PUBLISHED_TABLES, read_published, refresh_vendor_tables, run_sql
+from supplyscope.plans.refresh import raw_csv_to_sql_tables, refresh_vendor_tables, run_sql
+from supplyscope.plans.report_pack import run_report_pack
 
 
 def available_queries() -> dict:
@@ -67,6 +72,14 @@ def main(argv: list[str] | None = None) -> int:
     s = sub.add_parser("sql", help="run a statement over published tables")
     s.add_argument("statement")
     s.add_argument("output_dir")
+    p = sub.add_parser("reports", help="run a file of SQL reports over published tables")
+    p.add_argument("output_dir", help="where the tables were published")
+    p.add_argument("results_dir", help="where each report is saved as CSV")
+    p.add_argument("--file", default=None, help="SQL statements separated by semicolons; without it the vendor reports run")
+    c = sub.add_parser("load-csv", help="from raw CSV files to published tables loaded as SQL tables")
+    c.add_argument("input_dir", help="one or more folders separated by commas")
+    c.add_argument("output_dir")
+    c.add_argument("--database", default=None)
     for command in (q, s):
         command.add_argument("--show", type=int, default=20)
         command.add_argument("--out", default=None)
@@ -88,8 +101,12 @@ def main(argv: list[str] | None = None) -> int:
         inputs = jobs.raw_inputs(spark, args.input_dir, args.format)
         refresh_vendor_tables(spark, inputs, args.output_dir, args.database).show()
     elif args.command == "sql":
-        tables = {name: read_published(spark, name, args.output_dir) for name in PUBLISHED_TABLES}
-        _deliver(run_sql(spark, tables, args.statement), args.show, args.out)
+        _deliver(run_sql(spark, args.output_dir, args.statement), args.show, args.out)
+    elif args.command == "reports":
+        text = "\n".join(r.value for r in spark.read.text(args.file, wholetext=True).collect()) if args.file else None
+        run_report_pack(spark, args.output_dir, args.results_dir, text).show(1000, truncate=False)
+    elif args.command == "load-csv":
+        raw_csv_to_sql_tables(spark, args.input_dir.split(","), args.output_dir, args.database).show(truncate=False)
     else:
         state = {"state_dir": args.state} if args.state else {}
         _deliver(job(spark, args.input_dir, **state), args.show, args.out)

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from supplyscope.operators import brand as B
 from supplyscope.operators import buying as BU
+from supplyscope.operators import concentration as CO
 from supplyscope.operators import forecast as FC
 from supplyscope.operators import graph as G
+from supplyscope.operators import lead_time as L
 from supplyscope.operators import monthly as M
 from supplyscope.operators import quality as QC
 from supplyscope.operators import reconciliation as RC
+from supplyscope.operators import replenishment as RP
 from supplyscope.operators import rollups as R
 from supplyscope.operators import segments as SG
 from supplyscope.operators import sketches as SK
 from supplyscope.operators import stock_flow as SF
+from supplyscope.operators import stock_names as SN
 from supplyscope.operators import summaries as S
 from supplyscope.operators import trend as T
 from supplyscope.operators import vendor as V
@@ -72,13 +76,13 @@ def _keys_with_freight(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.with_freight_allocation(rows, S.vendor_freight(_read(spark, data_dir, "vendor_invoices")))
 
 
-def _keys_with_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = B.with_price_reference(
-        _traded_keys(spark, data_dir), S.price_reference(_read(spark, data_dir, "purchase_prices"))
-    )
-    return B.with_stock_exposure(
-        rows, S.stock_reconciliation(_read(spark, data_dir, "begin_inventory"), _read(spark, data_dir, "end_inventory"))
-    )
+def _keys_with_stock(spark: SparkSession, data_dir: str, repair_descriptions: bool = False) -> DataFrame:
+    prices = S.price_reference(_read(spark, data_dir, "purchase_prices"))
+    stock = S.stock_reconciliation(_read(spark, data_dir, "begin_inventory"), _read(spark, data_dir, "end_inventory"))
+    if repair_descriptions:
+        stock = materialize(stock, "stock")
+        stock = SN.with_repaired_descriptions(stock, SN.stock_description_repair(stock, prices))
+    return B.with_stock_exposure(B.with_price_reference(_traded_keys(spark, data_dir), prices), stock)
 
 
 def _vendor_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +153,12 @@ def vendor_brand_margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.vendor_brand_margin_trend(materialize(monthly, "monthly_trade"), freight)
 
 
-def brand_inventory_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store stock attached per key through the price list, valued as inventory at risk."""
-    rows = _keys_with_stock(spark, data_dir)
+def brand_inventory_exposure(spark: SparkSession, data_dir: str, repair_descriptions: bool = False) -> DataFrame:
+    """Store stock attached per key through the price list, valued as inventory at risk.
+
+    With ``repair_descriptions`` stock counts under the closest description of its brand.
+    """
+    rows = _keys_with_stock(spark, data_dir, repair_descriptions)
     return rows.select(
         *B.KEY, "BeginningInventoryUnits", "EndingInventoryUnits", "UnsoldQuantity", "InventoryAtRisk", "SellThroughRate"
     )
@@ -379,12 +386,6 @@ def vendor_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.refresh_vendor_tables(spark, raw_inputs(spark, data_dir), out_dir)
 
 
-def ad_hoc_sql_over_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An analyst's SQL question answered over the six published tables as views."""
-    tables = P.vendor_analytics_tables(raw_inputs(spark, data_dir))
-    return P.run_sql(spark, tables, P.TIER_WATCHLIST_SQL)
-
-
 # ---------------------------------------------------------------- data quality and reconciliation
 
 
@@ -536,3 +537,30 @@ def purchase_price_overspend(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily unit sales per vendor for the next four weeks, with a test on the last four."""
     return FC.vendor_demand_forecast(_read(spark, data_dir, "store_sales"))
+
+
+def spend_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class A, B or C of every vendor's brands by cumulative share of spend and of revenue."""
+    return CO.spend_revenue_classes(_read(spark, data_dir, "purchases"), _read(spark, data_dir, "store_sales"))
+
+
+def lead_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day from which each vendor delivers slower or faster than before."""
+    return L.lead_time_shifts(_read(spark, data_dir, "purchases"))
+
+
+def stock_description_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock spelled differently from the price list, with the description it belongs to."""
+    stock = S.stock_reconciliation(_read(spark, data_dir, "begin_inventory"), _read(spark, data_dir, "end_inventory"))
+    prices = S.price_reference(_read(spark, data_dir, "purchase_prices"))
+    return SN.stock_description_repair(materialize(stock, "stock"), materialize(prices, "price_reference"))
+
+
+def vendor_exit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dropping each vendor would do to gross profit."""
+    return BU.vendor_exit_impact(*(_read(spark, data_dir, t) for t in ("purchases", "store_sales", "purchase_prices")))
+
+
+def store_replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock to move between stores and to buy for the next four weeks."""
+    return RP.store_replenishment_plan(*(_read(spark, data_dir, t) for t in ("purchases", "store_sales", "end_inventory")))

@@ -51,7 +51,11 @@ def summarize_inputs(inputs: dict[str, DataFrame]) -> InputSummaries:
 
 def build_brand_rows(inputs: dict[str, DataFrame], checkpoint: bool = True) -> DataFrame:
     """All brand-grain columns for every key bought or sold."""
-    s = summarize_inputs(inputs)
+    return brand_rows_from_summaries(summarize_inputs(inputs), checkpoint)
+
+
+def brand_rows_from_summaries(s: InputSummaries, checkpoint: bool = True) -> DataFrame:
+    """The brand rows of the vendors that the summaries hold."""
     joined = B.with_price_reference(B.brand_profitability(s.purchases, s.sales), s.prices)
     if checkpoint:
         # The freight allocation reads the joined rows twice; writing them

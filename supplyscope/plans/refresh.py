@@ -9,7 +9,8 @@ rerun after a stop leaves complete, identical tables.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from supplyscope.operators import brand as B
 from supplyscope.operators import rollups as R
 from supplyscope.operators import vendor as V
 from supplyscope.operators import watchlist as W
-from supplyscope.plans.analytics import build_vendor_tables
+from supplyscope.plans.analytics import VendorTables, build_vendor_tables
 from supplyscope.session import work_folder
+from supplyscope.sources.inputs import INPUT_TABLES, first_available_input
 
 PUBLISHED_TABLES: tuple[str, ...] = (
     "vendor_brand_performance",
@@ -33,7 +35,11 @@ PUBLISHED_TABLES: tuple[str, ...] = (
 
 def vendor_analytics_tables(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The six published tables, each in its publication order."""
-    vt = build_vendor_tables(dict(inputs))
+    return published_tables(build_vendor_tables(dict(inputs)))
+
+
+def published_tables(vt: VendorTables) -> dict[str, DataFrame]:
+    """The six published tables of vendor tables that are built already."""
     thresholds = W.inventory_risk_thresholds(vt.rollup)
     watch = W.vendor_watchlist(vt.summary, thresholds)
     return {
@@ -143,13 +149,13 @@ def _readable(spark: SparkSession, name: str, path: str) -> str:
 
 
 def load_csv_folder(
-    spark: SparkSession, folder: str, table_root: str, database: str | None = None, line_breaks_in_fields: bool = False
+    spark: SparkSession, folder: str, table_root: str, database: str | None = None, line_breaks_in_fields: bool = True
 ) -> DataFrame:
     """Load every published CSV table of ``folder`` into a catalog table named after it.
 
     Types are inferred from the data; an existing table of the same name is
-    replaced. Files are read in parallel; with ``line_breaks_in_fields``
-    quoted fields may hold line breaks, and each file is read by one task.
+    replaced. Quoted fields may hold line breaks, so each file is read by one
+    task; without ``line_breaks_in_fields`` large files are read in parts.
     Returns one row per table with its data rows and header fields.
     """
     table_root = table_root.rstrip("/")
@@ -180,10 +186,12 @@ def load_csv_folder(
     return out
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Expose tables to ``spark.sql`` under their names for ad-hoc analysis."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+def published_session(spark: SparkSession, out_dir: str) -> SparkSession:
+    """A session of its own in which the tables published in ``out_dir`` are views of the same names."""
+    session = spark.newSession()
+    for name in PUBLISHED_TABLES:
+        read_published(session, name, out_dir).createOrReplaceTempView(name)
+    return session
 
 
 # An example analyst question over several published tables: per tier, how
@@ -202,7 +210,39 @@ ORDER BY revenue DESC
 """
 
 
-def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
-    """Run free-form Spark SQL over ``tables`` registered as views."""
-    register_views(tables)
-    return spark.sql(sql)
+def run_sql(spark: SparkSession, out_dir: str, sql: str) -> DataFrame:
+    """Run free-form Spark SQL over the tables published in ``out_dir``; nothing is rebuilt."""
+    return published_session(spark, out_dir).sql(sql)
+
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table its row count and the sums of Revenue, AdjustedProfit and InventoryAtRisk.
+
+    Apart from the watchlist, which holds some vendors only, the sums agree
+    between all published tables unless rows were lost or doubled on the way.
+    """
+    counts = []
+    for name, df in tables.items():
+        sums = [F.sum(F.col(c).cast("decimal(30,10)")).cast("double").alias(c) for c in ("Revenue", "AdjustedProfit", "InventoryAtRisk")]
+        counts.append(df.agg(F.count("*").alias("row_count"), *sums).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def raw_csv_to_sql_tables(
+    spark: SparkSession, raw_dirs: Iterable[str], out_dir: str, database: str | None = None
+) -> DataFrame:
+    """From raw CSV files to published CSV tables loaded as SQL tables; their control totals.
+
+    The six inputs are found in ``raw_dirs`` by name, samples where a full file
+    is missing. The six vendor tables are written as CSV with a header under
+    ``<out_dir>/csv`` and loaded from there into catalog tables of the same
+    names. Both replace earlier output. Line breaks, quotes and commas inside
+    fields survive both ways.
+    """
+    raw_dirs, out_dir = list(raw_dirs), out_dir.rstrip("/")
+    inputs = {t: first_available_input(spark, t, raw_dirs, "csv", keep_order=(t == "purchase_prices")) for t in INPUT_TABLES}
+    tables = vendor_analytics_tables(inputs)
+    for name, df in tables.items():
+        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out_dir}/csv/{name}")
+    load_csv_folder(spark, f"{out_dir}/csv", f"{out_dir}/loaded", database)
+    return control_totals({name: spark.read.parquet(f"{out_dir}/loaded/{name}") for name in tables})

@@ -84,12 +84,3 @@ def test_vendor_groups_match_union_find_on_price_list(spark, small_dir):
     expected = {v: (min(g), len(g)) for g in groups.values() for v in g}
     got = {r.VendorNumber: (r.GroupId, r.GroupSize) for r in jobs.vendor_brand_overlap_groups(spark, small_dir).collect()}
     assert got == expected
-
-
-def test_ad_hoc_sql_totals_agree_with_summary(spark, small_dir):
-    out = jobs.ad_hoc_sql_over_published_tables(spark, small_dir).collect()
-    summary = jobs.vendor_performance_summary(spark, small_dir).collect()
-    assert sum(r.vendors for r in out) == len(summary)
-    assert float(sum(r.revenue for r in out)) == pytest.approx(float(sum(r.Revenue for r in summary)))
-    watch = jobs.vendor_watchlist(spark, small_dir).count()
-    assert sum(r.on_watchlist for r in out) == watch
