@@ -22,12 +22,16 @@ from pyspark.sql.types import DoubleType
 from supplyscope.llm.hashing import SpanHashes, ascii_lower_bytes
 from supplyscope.llm.rows import flat_bytes, keyed, slices
 
-#: Bytes in an n-gram, and the binary logarithm of the number of features.
-N_GRAM, TABLE_BITS = 6, 20
+#: Bytes in an n-gram: short ones hold the start of a word that takes many endings, long ones nearly whole words.
+N_GRAMS = (5, 8)
+#: The binary logarithm of the number of features.
+TABLE_BITS = 21
 #: Labelled texts used for training at most; those with the smallest hashes of their ids.
 TRAIN_ROWS = 6000
 #: Standard errors by which a feature's rate must differ between the classes.
-MIN_DIFFERENCE = 3.0
+MIN_DIFFERENCE = 5.0
+#: How much more a toxic training text counts than another: most texts are clean, and a miss is worse than a false alarm.
+TOXIC_WEIGHT = 10.0
 _STEPS, _RATE, _SHRINK = 150, 0.05, 1e-3
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -41,14 +45,17 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
     """
     data, at = flat_bytes(texts)
     hashes = SpanHashes(_PLAIN[ascii_lower_bytes(data)])
-    starts = np.arange(max(0, len(data) - N_GRAM + 1))
-    feature = (hashes.of(starts, starts + N_GRAM) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    if wanted is not None:
-        starts = np.flatnonzero(wanted[feature])
-        feature = feature[starts]
-    text = np.searchsorted(at, starts, side="right") - 1
-    inside = starts + N_GRAM <= at[text + 1]
-    pairs = np.unique(text[inside] << TABLE_BITS | feature[inside])
+    found = []
+    for length in N_GRAMS:
+        starts = np.arange(max(0, len(data) - length + 1))
+        feature = (hashes.of(starts, starts + length) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        if wanted is not None:
+            starts = np.flatnonzero(wanted[feature])
+            feature = feature[starts]
+        text = np.searchsorted(at, starts, side="right") - 1
+        inside = starts + length <= at[text + 1]
+        found.append(text[inside] << TABLE_BITS | feature[inside])
+    pairs = np.unique(np.concatenate(found))
     return pairs >> TABLE_BITS, pairs & ((1 << TABLE_BITS) - 1)
 
 
@@ -90,11 +97,13 @@ def fit(found: list[np.ndarray], label: np.ndarray) -> LinearModel:
 
     # logistic regression by gradient descent with momentum and a step size per weight
     weight = np.zeros(len(columns) + 1)
-    weight[-1] = np.log(toxic / (n - toxic))
+    counts = np.where(label > 0, TOXIC_WEIGHT, 1.0)
+    counts /= counts.sum()
+    weight[-1] = np.log(TOXIC_WEIGHT * toxic / (n - toxic))
     drift, energy = np.zeros_like(weight), np.zeros_like(weight)
     for step in range(1, _STEPS + 1):
         total = np.bincount(text, value * weight[column], minlength=n) + weight[-1]
-        error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - label) / n
+        error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - label) * counts
         slope = np.append(np.bincount(column, value * error[text], minlength=len(columns)), error.sum())
         slope[:-1] += _SHRINK * weight[:-1]
         drift = 0.9 * drift + 0.1 * slope
