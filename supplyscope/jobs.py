@@ -37,6 +37,7 @@ from supplyscope.plans import refresh as P
 from supplyscope.plans import reports as Q
 from supplyscope.plans.analytics import VendorTables, build_brand_rows, build_vendor_tables
 from supplyscope.session import materialize, work_folder
+from supplyscope.plans.typed_tables import MONTH_OF, typed_table_totals, write_typed_tables
 from supplyscope.sources.inputs import INPUT_TABLES, first_available_input
 from supplyscope.streaming import summaries as ST
 
@@ -395,6 +396,13 @@ def raw_input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return QC.raw_input_quality_report(inputs)
 
 
+def typed_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, sales and invoices written as typed tables by month; lines, lost values and sums per month."""
+    store = work_folder(spark, "typed_tables")
+    write_typed_tables(spark, store, {t: _read(spark, data_dir, t) for t in MONTH_OF})
+    return typed_table_totals(spark, store)
+
+
 def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly repeated rows in each raw input."""
     inputs = {t: first_available_input(spark, t, _folders(data_dir)) for t in INPUT_TABLES}

@@ -31,7 +31,8 @@ def _blank(c: Column, is_text: bool) -> Column:
     return c.isNull() | c.rlike(BLANK_PATTERN) if is_text else c.isNull()
 
 
-def _unparseable(name: str, c: Column, is_text: bool) -> Column:
+def unparseable(name: str, c: Column, is_text: bool) -> Column:
+    """Whether a value of the column ``name`` is not blank and yet no number or date, as the column asks."""
     if not is_text:
         return F.lit(False)
     present = c.isNotNull() & ~c.rlike(BLANK_PATTERN)
@@ -56,7 +57,7 @@ def column_quality(df: DataFrame, table: str) -> DataFrame:
         c = F.col(name)
         text = types[name] == "string"
         aggs.append(F.count_if(_blank(c, text)).alias(f"_b{i}"))
-        aggs.append(F.count_if(_unparseable(name, c, text)).alias(f"_u{i}"))
+        aggs.append(F.count_if(unparseable(name, c, text)).alias(f"_u{i}"))
     wide = df.agg(*aggs)
     stacked = F.array(
         *[

@@ -45,6 +45,13 @@ def current_version(spark: SparkSession, store_dir: str) -> dict:
     return json.loads(spark.read.text(f"{store_dir.rstrip('/')}/versions/{max(numbers)}").first()[0])
 
 
+def publish_version(spark: SparkSession, store_dir: str, version: Mapping) -> None:
+    """Let readers see ``version`` from now on; its files are complete."""
+    # the success marker is written after the content, and readers look for the marker
+    text = spark.createDataFrame([(json.dumps(version),)], "value string").coalesce(1)
+    text.write.mode("overwrite").text(f"{store_dir.rstrip('/')}/versions/{version['number']}")
+
+
 def read_delivered(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     """A published table as the latest complete version has it."""
     return spark.read.parquet(f"{current_version(spark, store_dir)['tables']}/{name}")
@@ -146,7 +153,5 @@ def apply_delivery(spark: SparkSession, store_dir: str, name: str, inputs: Mappi
     following = {
         "number": version["number"] + 1, "applied": [*version["applied"], name], "summaries": folders, "rows": located, "whole": whole, "tables": f"{folder}/tables",
     }
-    # the success marker is written after the content, and readers look for the marker
-    text = spark.createDataFrame([(json.dumps(following),)], "value string").coalesce(1)
-    text.write.mode("overwrite").text(f"{store_dir.rstrip('/')}/versions/{following['number']}")
+    publish_version(spark, store_dir, following)
     return count
