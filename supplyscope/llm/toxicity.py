@@ -30,8 +30,8 @@ TABLE_BITS = 21
 TRAIN_ROWS = 6000
 #: Standard errors by which a feature's rate must differ between the classes.
 MIN_DIFFERENCE = 5.0
-#: How much more a toxic training text counts than another: most texts are clean, and a miss is worse than a false alarm.
-TOXIC_WEIGHT = 10.0
+#: Weight of all toxic training texts together against all others. Below 1, so that a text without telling features is clean.
+TOXIC_SHARE = 0.75
 _STEPS, _RATE, _SHRINK = 150, 0.05, 1e-3
 
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -97,9 +97,10 @@ def fit(found: list[np.ndarray], label: np.ndarray) -> LinearModel:
 
     # logistic regression by gradient descent with momentum and a step size per weight
     weight = np.zeros(len(columns) + 1)
-    counts = np.where(label > 0, TOXIC_WEIGHT, 1.0)
+    heavier = max(1.0, TOXIC_SHARE * (n - toxic) / toxic)
+    counts = np.where(label > 0, heavier, 1.0)
     counts /= counts.sum()
-    weight[-1] = np.log(TOXIC_WEIGHT * toxic / (n - toxic))
+    weight[-1] = np.log(heavier * toxic / (n - toxic))
     drift, energy = np.zeros_like(weight), np.zeros_like(weight)
     for step in range(1, _STEPS + 1):
         total = np.bincount(text, value * weight[column], minlength=n) + weight[-1]
