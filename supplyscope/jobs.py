@@ -10,6 +10,8 @@ checkpoints the shared intermediate results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ from supplyscope.session import materialize, work_folder
 from supplyscope.plans.typed_tables import MONTH_OF, typed_table_totals, write_typed_tables
 from supplyscope.sources.inputs import INPUT_TABLES, first_available_input
 from supplyscope.streaming import summaries as ST
+from supplyscope.streaming.totals import keep_totals, read_totals
 
 
 def _folders(data_dir: str) -> list[str]:
@@ -491,36 +494,41 @@ def vendor_segment_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 # files; without one it starts from the first file.
 
 
-def _run_stream(spark: SparkSession, name: str, summary_of, data_dir: str, table: str, state_dir: str | None) -> DataFrame:
+def _run_stream(spark: SparkSession, name: str, lines: DataFrame, summary_of, keys: Sequence[str], state_dir: str | None) -> DataFrame:
     work = state_dir or work_folder(spark, f"streams/{name}")
-    stream = ST.stream_input(spark, data_dir, table)
-    query = ST.write_running_table(summary_of(stream), f"{work}/table", f"{work}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/table")
+    keep_totals(lines, summary_of, keys, f"{work}/totals", f"{work}/progress").awaitTermination()
+    totals = read_totals(spark, f"{work}/totals", keys)
+    return spark.createDataFrame([], summary_of(spark.createDataFrame([], lines.schema)).schema) if totals is None else totals
 
 
 def streaming_sales_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The per-key sales summary maintained from store sales read as a stream."""
-    return _run_stream(spark, "sales_summary", ST.running_sales_summary, data_dir, "store_sales", state_dir)
+    sales = ST.stream_input(spark, data_dir, "store_sales")
+    return ST.in_money(_run_stream(spark, "sales_summary", sales, ST.running_sales_summary, S.KEY, state_dir))
 
 
 def streaming_purchase_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The per-key purchase summary maintained from purchase lines read as a stream."""
-    return _run_stream(spark, "purchase_summary", ST.running_purchase_summary, data_dir, "purchases", state_dir)
+    purchases = ST.stream_input(spark, data_dir, "purchases")
+    return ST.in_money(_run_stream(spark, "purchase_summary", purchases, ST.running_purchase_summary, S.KEY, state_dir))
 
 
 def streaming_daily_vendor_revenue(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily revenue, units and lines per vendor from the sales stream."""
-    return _run_stream(spark, "daily_vendor_revenue", ST.daily_vendor_revenue, data_dir, "store_sales", state_dir)
+    sales = ST.stream_input(spark, data_dir, "store_sales")
+    return ST.in_money(_run_stream(spark, "daily_vendor_revenue", sales, ST.daily_vendor_revenue, ["VendorNumber", "SaleDay"], state_dir))
 
 
 def streaming_vendor_freight(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Vendor freight, invoice value and distinct orders from invoices read as a stream."""
-    work = state_dir or work_folder(spark, "streams/vendor_freight")
-    stream = ST.stream_input(spark, data_dir, "vendor_invoices")
-    query = ST.write_freight_partials(stream, f"{work}/parts", f"{work}/checkpoint")
-    query.awaitTermination()
-    return ST.vendor_freight_from_partials(spark, f"{work}/parts")
+    invoices = ST.stream_input(spark, data_dir, "vendor_invoices")
+    return ST.freight_by_vendor(_run_stream(spark, "vendor_freight", invoices, ST.freight_partials, ["VendorNumber", "PONumber"], state_dir))
+
+
+def live_vendor_profit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each vendor's profit after freight while purchases, sales and invoices arrive as streams."""
+    lines = ST.trade_lines(*(ST.stream_input(spark, data_dir, t) for t in ("purchases", "store_sales", "vendor_invoices")))
+    return ST.live_vendor_profit(_run_stream(spark, "vendor_profit", lines, ST.running_vendor_money, ["VendorNumber"], state_dir))
 
 
 # ---------------------------------------------------------------- stock and buying

@@ -1,31 +1,22 @@
 """Running summaries over inputs that arrive as a stream of files.
 
-Each summary is a Structured Streaming query. Progress (source offsets and
-aggregation state) lives in a checkpoint folder on shared storage, so a
-query stopped at any point resumes where it left off: every row is counted
-once. Results are written per micro-batch with ``foreachBatch``:
-
-* keyed summaries keep their totals in the state store and rewrite the
-  result table from it each batch (a batch replayed after a stop rewrites
-  the same table, so the write is idempotent);
-* vendor freight needs a distinct count of orders, which a streaming
-  aggregation cannot keep exactly, so each batch writes its per-order
-  partial sums under its own batch number and the vendor totals are reduced
-  from all partials when read.
+Each summary turns the lines of a batch into sums per key, which
+:mod:`supplyscope.streaming.totals` adds to those of earlier batches. Offsets
+and totals live on shared storage, so a query stopped at any point resumes
+where it left off and every row is counted once.
 
 No watermark is set: late rows still update their own key or day, and no
-row is ever dropped. State grows with the number of keys (or vendor-days),
-not with the number of rows.
+row is ever dropped. What is stored grows with the number of keys (vendor-days,
+orders), not with the number of rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from supplyscope.functions.cleaning import UNCLASSIFIED_LABEL, clean_label, is_present, parse_measure
-from supplyscope.functions.metrics import money
+from supplyscope.functions.cleaning import MEASURE_TYPE, UNCLASSIFIED_LABEL, clean_label, is_present, parse_measure
+from supplyscope.functions.metrics import guarded_ratio, money
 from supplyscope.operators.summaries import KEY, purchase_lines, sales_lines
 from supplyscope.sources.inputs import input_path, require_columns
 
@@ -54,28 +45,33 @@ def stream_input(
     return df
 
 
+def in_money(totals: DataFrame) -> DataFrame:
+    """``totals`` with its sums rounded as published; stored ones keep all decimals, so batches don't matter."""
+    return totals.select(*(money(c).alias(c) if t.startswith("decimal") else c for c, t in totals.dtypes))
+
+
 def running_sales_summary(sales: DataFrame) -> DataFrame:
-    """Streaming per-key SalesQuantity, Revenue and ExciseTax."""
+    """Per-key SalesQuantity, Revenue and ExciseTax."""
     lines = sales_lines(sales).select(
         "VendorNumber", "Brand", clean_label("RawClassification", UNCLASSIFIED_LABEL).alias("Classification"),
         "SalesQuantity", "SalesDollars", "ExciseTax",
     )
     return lines.groupBy(*KEY).agg(
-        money(F.sum("SalesQuantity")).alias("SalesQuantity"),
-        money(F.sum("SalesDollars")).alias("Revenue"),
-        money(F.sum("ExciseTax")).alias("ExciseTax"),
+        F.sum("SalesQuantity").alias("SalesQuantity"),
+        F.sum("SalesDollars").alias("Revenue"),
+        F.sum("ExciseTax").alias("ExciseTax"),
     )
 
 
 def running_purchase_summary(purchases: DataFrame) -> DataFrame:
-    """Streaming per-key purchase quantities, cost, order lines and lead-time sums."""
+    """Per-key purchase quantities, cost, order lines and lead-time sums."""
     lines = purchase_lines(purchases).select(
         "VendorNumber", "Brand", clean_label("RawClassification", UNCLASSIFIED_LABEL).alias("Classification"),
         "Quantity", "Dollars", "HasOrder", "LeadDays",
     )
     return lines.groupBy(*KEY).agg(
-        money(F.sum("Quantity")).alias("PurchaseQuantity"),
-        money(F.sum("Dollars")).alias("PurchaseCost"),
+        F.sum("Quantity").alias("PurchaseQuantity"),
+        F.sum("Dollars").alias("PurchaseCost"),
         F.count_if("HasOrder").cast("bigint").alias("PurchaseLineCount"),
         F.coalesce(F.sum("LeadDays"), F.lit(0)).cast("bigint").alias("LeadDaySum"),
         F.count("LeadDays").cast("bigint").alias("LeadDayCount"),
@@ -83,7 +79,7 @@ def running_purchase_summary(purchases: DataFrame) -> DataFrame:
 
 
 def daily_vendor_revenue(sales: DataFrame) -> DataFrame:
-    """Streaming revenue, units and lines per (vendor, calendar day of sale).
+    """Revenue, units and lines per (vendor, calendar day of sale).
 
     Rows without a sale time are left out; a late row updates its own day.
     """
@@ -94,29 +90,12 @@ def daily_vendor_revenue(sales: DataFrame) -> DataFrame:
         parse_measure("SalesQuantity").alias("SalesQuantity"),
     )
     return dated.groupBy("VendorNumber", "SaleDay").agg(
-        money(F.sum("SalesDollars")).alias("Revenue"),
-        money(F.sum("SalesQuantity")).alias("Units"),
+        F.sum("SalesDollars").alias("Revenue"),
+        F.sum("SalesQuantity").alias("Units"),
         F.count(F.lit(1)).cast("bigint").alias("Lines"),
     )
 
 
-def write_running_table(
-    summary: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start ``summary`` and keep ``table_path`` equal to its current totals."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    writer = (
-        summary.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(publish)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
 def freight_partials(invoices: DataFrame) -> DataFrame:
     """Per (vendor, order) freight and invoice value of a batch of invoices."""
     return invoices.groupBy(
@@ -127,24 +106,46 @@ def freight_partials(invoices: DataFrame) -> DataFrame:
     )
 
 
-def write_freight_partials(
-    invoices: DataFrame, parts_path: str, checkpoint_path: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start the invoice stream; each batch writes its partials under its batch number."""
+def freight_by_vendor(orders: DataFrame) -> DataFrame:
+    """Vendor FreightCost, InvoiceValue and distinct order count from running totals per order."""
+    return orders.groupBy("VendorNumber").agg(
+        money(F.sum("Freight")).alias("FreightCost"),
+        money(F.sum("Dollars")).alias("InvoiceValue"),
+        F.count_distinct("PONumber").cast("bigint").alias("InvoiceCount"),
+    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        freight_partials(batch).write.mode("overwrite").parquet(f"{parts_path}/batch={batch_id}")
 
-    writer = invoices.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def trade_lines(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Purchases, sales and invoices as one stream of money per vendor, so that they share one progress."""
+    none = F.lit(0).cast(MEASURE_TYPE)
 
+    def money_of(lines: DataFrame, vendor: str, trades: int, **measures: str) -> DataFrame:
+        amounts = [(parse_measure(measures[c]) if c in measures else none).alias(c) for c in ("Revenue", "PurchaseCost", "FreightCost")]
+        return lines.select(F.col(vendor).alias("VendorNumber"), *amounts, F.lit(trades).cast("bigint").alias("TradeLines"))
 
-def vendor_freight_from_partials(spark: SparkSession, parts_path: str) -> DataFrame:
-    """Vendor FreightCost, InvoiceValue and distinct order count from all batch partials."""
-    parts = spark.read.parquet(parts_path)
-    return parts.groupBy("VendorNumber").agg(
-        money(F.sum("Freight")).alias("FreightCost"),
-        money(F.sum("Dollars")).alias("InvoiceValue"),
-        F.count_distinct("PONumber").cast("bigint").alias("InvoiceCount"),
+    return (
+        money_of(purchases, "VendorNumber", 1, PurchaseCost="Dollars")
+        .unionByName(money_of(sales, "VendorNo", 1, Revenue="SalesDollars"))
+        .unionByName(money_of(invoices, "VendorNumber", 0, FreightCost="Freight"))
+    )
+
+
+def running_vendor_money(lines: DataFrame) -> DataFrame:
+    """Per vendor the sums of :func:`trade_lines` and the number of purchase and sales lines."""
+    amounts = [F.sum(c).alias(c) for c in ("Revenue", "PurchaseCost", "FreightCost")]
+    return lines.groupBy("VendorNumber").agg(*amounts, F.sum("TradeLines").alias("TradeLines"))
+
+
+def live_vendor_profit(totals: DataFrame) -> DataFrame:
+    """Profit after freight of every vendor that was bought from or sold, from its running totals.
+
+    Freight lowers the profit only of a known vendor with positive purchase
+    cost, as in the vendor roll-up. Freight of a vendor without such lines is
+    kept and counts once they come.
+    """
+    bears_freight = F.col("VendorNumber").isNotNull() & (F.col("PurchaseCost") > 0)
+    profit = money(F.col("Revenue") - F.col("PurchaseCost") - F.when(bears_freight, F.col("FreightCost")).otherwise(0))
+    return in_money(totals).where("TradeLines > 0").select(
+        "VendorNumber", "Revenue", "PurchaseCost", "FreightCost", profit.alias("AdjustedProfit"),
+        (guarded_ratio(profit, F.col("Revenue")) * 100).alias("AdjustedMarginPct"),
     )

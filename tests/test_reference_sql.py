@@ -17,6 +17,7 @@ ODD_SUBSET = [
     "brand_inventory_exposure", "vendor_performance_refresh", "vendor_watchlist", "three_way_ranking",
     "invoice_purchase_reconciliation", "repeated_row_report", "vendor_name_conflicts",
     "purchase_sales_key_coverage", "unmatched_stock_descriptions", "vendor_lead_time_profile",
+    "streaming_sales_summary", "live_vendor_profit",
 ]
 
 
