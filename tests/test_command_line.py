@@ -32,7 +32,7 @@ def test_stream_job_resumes_and_reads_only_new_files(spark, small_dir, scratch):
     assert rows_of(spark.read.parquet(f"{scratch}/result")) == rows_of(
         jobs.streaming_sales_summary(spark, f"{scratch}/raw")
     )
-    assert sorted(os.listdir(f"{state}/checkpoint/commits"))[-1] == "1"  # one batch per delivery
+    assert sorted(os.listdir(f"{state}/progress/commits"))[-1] == "1"  # one batch per delivery
 
 
 def test_state_is_for_streams_only(small_dir):
