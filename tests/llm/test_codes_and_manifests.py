@@ -103,3 +103,19 @@ def test_manifest_of_repeated_rows_and_small_tables(spark):
     one = merkle.manifest(table.where("doc_id = 2"), table.columns, "lang", "doc_id").collect()
     assert len(one) == 1 and one[0].leaf == one[0].subroot == one[0].root and one[0].path == []
     assert merkle.manifest(table.limit(0), table.columns, "lang", "doc_id").count() == 0
+
+
+def test_manifest_of_high_trees_sends_no_paths_with_rows(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "RUN_LEVELS", 2)
+    table = spark.range(1, 151).selectExpr("id AS doc_id", "IF(id % 9 = 0, 'de', 'en') AS lang")
+    got = merkle.manifest(table, ["doc_id"], "lang", "doc_id")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # rows meet the paths of their runs once, at whatever height
+    paths, tops = defaultdict(list), []
+    for lang in ("de", "en"):
+        mine = [i for i in range(1, 151) if (i % 9 == 0) == (lang == "de")]
+        tops.append(climb([(digest(f"{len(str(i))}:{i}"), [i]) for i in mine], paths))
+    root, _ = climb(tops, paths)
+    rows = got.select("*", merkle.fold(got.leaf, got.path).alias("folded"), merkle.siblings_digest(got.path).alias("proof")).collect()
+    assert len(rows) == 150
+    assert all((r.root, r.folded, r.proof) == (root, root, digest(*paths[r.doc_id])) for r in rows)
