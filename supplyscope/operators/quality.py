@@ -1,8 +1,8 @@
 """Data quality checks on the raw inputs.
 
 Each check is one scan of its input reduced by aggregation: per-column
-counts for the validation report, a grouping on every column for exact
-repeats, and a two-level grouping on vendor and raw name for name
+counts for the validation report, a grouping on a digest of every column for
+exact repeats, and a two-level grouping on vendor and raw name for name
 conflicts.
 """
 
@@ -24,6 +24,9 @@ MEASURE_COLUMNS: frozenset[str] = frozenset({
 # Raw text columns that must parse as dates.
 DATE_COLUMNS: frozenset[str] = frozenset({"PODate", "ReceivingDate", "InvoiceDate"})
 
+# Rows that one task compares at once when it looks for repeats.
+ROWS_PER_TASK = 1_000_000
+
 BLANK_PATTERN = f"^{SPACE_CLASS}*$"
 
 
@@ -93,10 +96,29 @@ def raw_input_quality_report(inputs: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of all values of a row, each with its length, so that only equal rows agree; nulls are equal."""
+    values = []
+    for name, kind in df.select(*columns).dtypes:
+        c = F.col(name)
+        if kind in ("float", "double"):
+            c = c + F.lit(0).cast(kind)  # -0.0 equals 0.0
+        text = F.to_json(F.array(c)) if kind.startswith(("array", "struct", "map")) else c.cast("string")
+        values.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def repeated_rows(df: DataFrame, table: str) -> DataFrame:
-    """Rows, distinct rows and exact repeats of one table (nulls compare equal)."""
+    """Rows, distinct rows and exact repeats of one table (nulls compare equal).
+
+    Rows are compared by a digest of all their values and dealt out over as
+    many tasks as their number asks for, so no task holds whole rows or more
+    of them as the table grows.
+    """
     cols = [c for c in df.columns if not c.startswith("_")]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    tasks = df.count() // ROWS_PER_TASK + 1
+    digests = df.select(_row_digest(df, cols).alias("_row")).repartition(tasks, "_row")
+    groups = digests.groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

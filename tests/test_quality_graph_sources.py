@@ -6,6 +6,7 @@ import pytest
 
 from helpers import make_input, make_inputs
 from supplyscope.operators.graph import connected_vendor_groups
+from supplyscope.operators import quality
 from supplyscope.operators.quality import raw_input_quality_report, repeated_row_report
 from supplyscope.plans.refresh import load_csv_folder, refresh_vendor_tables, table_name_for
 from supplyscope.sources.inputs import MissingColumnsError, read_input, read_text_csv
@@ -47,6 +48,17 @@ def test_repeated_rows_treat_nulls_as_equal(spark):
     assert (rep["purchases"].rows, rep["purchases"].distinct_rows, rep["purchases"].repeated) == (4, 2, 2)
 
 
+def test_repeats_are_counted_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    # Made up for the test: values that would agree if they were only written one after another.
+    pairs = [("ab", "c"), ("a", "bc"), ("abc", None), (None, "abc"), ("", "abc"), ("-", None), (None, "-")]
+    rows = spark.createDataFrame(pairs * 100, "a string, b string").coalesce(1)
+    report = quality.repeated_rows(rows, "pairs")
+    assert tuple(report.first()) == ("pairs", 700, 7, 693)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and ", 8" in plan.split("RepartitionByExpression")[1].splitlines()[0]
+
+
 def union_find_groups(pairs):
     parent = {}
 
