@@ -32,6 +32,16 @@ PUBLISHED_TABLES: tuple[str, ...] = (
     "vendor_tier_summary",
 )
 
+# Rows of one CSV file. A file whose fields may hold line breaks is read by one
+# task, so large tables are written as several files.
+ROWS_PER_CSV_FILE = 250_000
+
+
+def write_csv(df: DataFrame, path: str, **options: object) -> None:
+    """Write ``df`` as a folder of CSV files with header, none too large for one task; replaces earlier output."""
+    options = {"header": True, "escape": '"', "maxRecordsPerFile": ROWS_PER_CSV_FILE, **options}
+    df.write.mode("overwrite").options(**options).csv(path)
+
 
 def vendor_analytics_tables(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The six published tables, each in its publication order."""
@@ -84,7 +94,7 @@ def publish_tables(
         spark.catalog.refreshTable(_qualified(name, database))
         written = spark.read.parquet(f"{out_dir}/tables/{name}")
         in_order = written.orderBy("_metadata.file_name", "_metadata.row_index")
-        in_order.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out_dir}/csv/{name}")
+        write_csv(in_order, f"{out_dir}/csv/{name}")
         counts.append(
             written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
@@ -243,6 +253,6 @@ def raw_csv_to_sql_tables(
     inputs = {t: first_available_input(spark, t, raw_dirs, "csv", keep_order=(t == "purchase_prices")) for t in INPUT_TABLES}
     tables = vendor_analytics_tables(inputs)
     for name, df in tables.items():
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out_dir}/csv/{name}")
+        write_csv(df, f"{out_dir}/csv/{name}")
     load_csv_folder(spark, f"{out_dir}/csv", f"{out_dir}/loaded", database)
     return control_totals({name: spark.read.parquet(f"{out_dir}/loaded/{name}") for name in tables})

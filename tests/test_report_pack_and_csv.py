@@ -8,6 +8,7 @@ import pytest
 from helpers import TABLE_COLUMNS, rows_of
 from supplyscope import jobs
 from supplyscope.__main__ import main
+from supplyscope.plans import refresh
 from supplyscope.plans import reports as Q
 from supplyscope.plans.refresh import TIER_WATCHLIST_SQL, read_published, refresh_vendor_tables, run_sql
 from supplyscope.plans.report_pack import run_report_pack, split_statements
@@ -63,6 +64,14 @@ def test_line_breaks_in_fields_survive(spark, scratch):
     assert sorted(map(tuple, read_text_csv(spark, f"{scratch}/lines.csv").collect())) == lines
 
 
+def test_large_tables_are_written_as_several_csv_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(refresh, "ROWS_PER_CSV_FILE", 4)
+    lines = [(i, f'Gin "Old\nTom", {i}') for i in range(10)]  # made-up purchase lines
+    refresh.write_csv(spark.createDataFrame(lines, "Brand int, Description string").coalesce(1), f"{scratch}/csv/lines")
+    assert len([f for f in os.listdir(f"{scratch}/csv/lines") if f.endswith(".csv")]) == 3
+    assert sorted((int(r.Brand), r.Description) for r in read_text_csv(spark, f"{scratch}/csv/lines").collect()) == lines
+
+
 def test_from_raw_csv_to_sql_tables(spark, scratch):
     tables = {
         "purchases": ("purchases", PURCHASES), "store_sales": ("sales", SALES), "purchase_prices": ("purchase_prices", PRICES),
