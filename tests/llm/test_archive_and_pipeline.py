@@ -2,6 +2,7 @@ import os
 import re
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,19 @@ def test_toxicity_stage_keeps_a_column_of_any_name(spark, small_dir):
     assert kept.columns == docs.columns and kept.where("score = 777 AND Toxicity = 7").count() == kept.count() > 0
 
 
+def test_stages_send_long_texts_in_small_batches(spark, small_dir):
+    docs = spark.range(0, 40, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"))
+    corpus_pipeline.drop_repeated_lines(spark, docs, small_dir)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    sent = docs.mapInArrow(sizes, "n long, size long").collect()
+    assert sum(r.n for r in sent) == 40
+    assert max(r.size for r in sent) < 5_000_000
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = docs

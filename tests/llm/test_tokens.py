@@ -40,6 +40,17 @@ def test_random_strings_and_ids():
         assert library.decode(some) == codec.decode(np.array(some))
 
 
+def test_workers_forget_words_after_each_task(monkeypatch):
+    with open(PIECES, "rb") as f:
+        codec = sentencepiece_codec.PieceCodec(f.read())
+    monkeypatch.setattr(sentencepiece_codec, "_codec", lambda name: codec)
+    with sentencepiece_codec._task_codec("any") as used:
+        first = used.encode(["some invented words"])[0].tolist()
+        assert len(codec.words) == 3
+    assert len(codec.words) == 0
+    assert codec.encode(["some invented words"])[0].tolist() == first
+
+
 def test_store_gives_back_all_ids_in_order(spark, docs, rows):
     folder = work_folder(spark, "test_store")
     path = tokenizer("word_bpe_49k.json")
