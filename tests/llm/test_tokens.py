@@ -91,3 +91,18 @@ def test_empty_tables(spark, no_docs):
     assert sentencepiece_codec.encode(no_docs, PIECES).count() == 0
     token_store.write_store(no_docs, tokenizer("word_bpe_49k.json"), f"{folder}/store", f"{folder}/work")
     assert token_store.read_store(spark, f"{folder}/store").count() == 0
+
+
+def test_spellings_of_a_word_share_its_ids():
+    path = tokenizer("word_bpe_49k.json")
+    library, words = Tokenizer.from_file(path), token_store.WordTokenizer(path)
+    texts = [
+        "Stone, stone. STONE stone,\nstone.", "Été, été. \nÉTÉ", 'a "stone", or 3, 4. and (stone). Stone... it\'s. ', " , . ,, .. ", "", "µ, ß. ÷, ²,  x",
+        "STONE, <|ENDOFTEXT|>, <|endoftext|>, stone", "H̱, T̈. İ, Σ, ΣΑΣ. ", "tab\t, nbsp\xa0, x\x85. y",
+    ]
+    ids, bounds = words.encode(texts)
+    got = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    words.words.forget()
+    words.encode(texts[:1])
+    assert set(words.words) <= {"stone", "stone.", ",", "."}
