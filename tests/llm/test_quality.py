@@ -124,3 +124,15 @@ def test_benchmark_passages(spark, docs, rows):
     assert sum(bool(w[2]) for w in want) > 5
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
     assert not decontamination.find_benchmark_passages(docs, benchmark.limit(0)).where("contaminated").count()
+
+
+def test_only_telling_features_are_gathered(spark):
+    # made-up texts: every one has words of its own, and toxic ones share a word
+    texts = [(" ".join(f"w{i * 7919 + k * 104729:09d}" for k in range(20)) + (" dreadfully" if i % 4 == 0 else " pleasantly"), int(i % 4 == 0)) for i in range(200)]
+    got = {r.feature: (r.neg, r.pos) for r in toxicity.telling_features(spark.createDataFrame(texts, "text string, label int").repartition(3), 50, 200).collect()}
+    text, feature = toxicity.features(pa.array([t for t, _ in texts]))
+    toxic = np.array([label for _, label in texts])[text]
+    neg, pos = (np.bincount(feature[toxic == k], minlength=1 << toxicity.TABLE_BITS) for k in (0, 1))
+    clear = np.abs(pos / 50 - neg / 150) > toxicity.MIN_DIFFERENCE * np.sqrt((pos + neg + 1) / 200 * (1 / 50 + 1 / 150))
+    assert got == {int(f): (neg[f], pos[f]) for f in np.flatnonzero(clear)}
+    assert 0 < len(got) < 100 < len(np.unique(feature))
